@@ -415,25 +415,32 @@ BUILDERS: dict[str, Callable[[DataFrame, dict, DataFrame], DataFrame]] = {
 
 # ----------------------------------------------------------------- the job
 class _Tables(dict):
-    """Stored tables of a store, read on first use."""
+    """Stored parent tables, read on first use, each from its own store."""
 
-    def __init__(self, store: TableStore):
+    def __init__(self, store: TableStore, parents: dict[str, TableStore] | None = None):
         super().__init__()
-        self.store = store
-        self["_rows"] = {t: store.row_count(t) for t in TABLE_ORDER}
+        self.sources = {t: (parents or {}).get(t, store) for t in TABLE_ORDER}
+        self["_rows"] = {t: self.sources[t].row_count(t) for t in TABLE_ORDER}
 
     def __missing__(self, table: str) -> DataFrame:
-        df = self.store.read(table)
+        df = self.sources[table].read(table)
         self[table] = df
         return df
 
 
-def load_table(store: TableStore, table: str, feed: DataFrame, pending: list[int], on_error: str) -> None:
-    """Load one table for the pending batches and commit it with its quarantine."""
+def load_table(store: TableStore, table: str, feed: DataFrame, pending: list[int], on_error: str,
+               parents: dict[str, TableStore] | None = None,
+               extra: list[tuple[str, DataFrame, dict]] | None = None) -> None:
+    """Load one table for the pending batches and commit it with its quarantine.
+
+    ``parents`` names another store for some parent tables (a stream reads
+    users and products from the batch-loaded store).  ``extra`` tables are
+    written and committed in the same ledger entry.
+    """
     spark = store.spark
     lo, hi = min(pending), max(pending)
     feed = feed.filter((F.col("load_batch") >= lo) & (F.col("load_batch") <= hi))
-    tagged = BUILDERS[table](feed, _Tables(store), store.read(table))
+    tagged = BUILDERS[table](feed, _Tables(store, parents), store.read(table))
     if "_copy" not in tagged.columns:
         tagged = tagged.withColumn("_copy", F.lit(0))
     # Materialize once: counts, quarantine and ids all read the staged rows.
@@ -469,6 +476,8 @@ def load_table(store: TableStore, table: str, feed: DataFrame, pending: list[int
              .select(F.lit(TABLE_FEED[table]).alias("feed"), "line_no", "load_batch",
                      F.lit(table).alias("table_name"), "rule"))
         commits.insert(0, ("quarantine", store.write("quarantine", q), {hi: (0, 0)}))
+    for name, df, marks in extra or []:
+        commits.insert(0, (name, store.write(name, df), marks))
     store.commit_many(commits)
 
 

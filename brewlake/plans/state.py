@@ -38,3 +38,73 @@ def warehouse(spark: SparkSession, feed_dir: str, as_of: str = DEFAULT_AS_OF,
         load_warehouse(spark, source, root, as_of=as_of, calendar=calendar)
         remember(key, root)
     return warehouse_store(spark, root)
+
+
+def _derived(spark: SparkSession, name: str, feed_dir: str, build) -> str:
+    key = memo_key(spark, name, feed_dir)
+    root = remembered(key)
+    if root is None:
+        root = new_root(spark, name)
+        build(root)
+        remember(key, root)
+    return root
+
+
+def history(spark: SparkSession, feed_dir: str):
+    """User history written once per session: (store, table name)."""
+    from brewlake.plans.history import user_history
+    from brewlake.schemas import USER_HISTORY
+    from brewlake.sources.feeds import read_feed
+
+    def build(root):
+        store = TableStore(spark, root, {"user_history": USER_HISTORY})
+        h = user_history(operational(spark, feed_dir), read_feed(spark, feed_dir, "shop_users"))
+        store.commit("user_history", store.write("user_history", h), {1: (0, 0)})
+
+    root = _derived(spark, "history", feed_dir, build)
+    return TableStore(spark, root, {"user_history": USER_HISTORY}).read("user_history")
+
+
+def weekly(spark: SparkSession, feed_dir: str) -> TableStore:
+    """Warehouse of the weekly refresh run over every batch of the feeds."""
+    from brewlake.plans.refresh import refresh
+
+    def build(root):
+        refresh(spark, feed_dir, f"{root}/operational", f"{root}/warehouse")
+
+    root = _derived(spark, "weekly", feed_dir, build)
+    return warehouse_store(spark, f"{root}/warehouse")
+
+
+def stream(spark: SparkSession, feed_dir: str, kind: str) -> TableStore:
+    """Store filled by the streaming ingestion of views or orders."""
+    from brewlake.streaming.ingest import ingest_orders, ingest_product_views, stream_store
+
+    op = operational(spark, feed_dir)
+    run = ingest_product_views if kind == "views" else ingest_orders
+
+    def build(root):
+        run(spark, feed_dir, op, f"{root}/store", f"{root}/checkpoint")
+
+    root = _derived(spark, f"stream-{kind}", feed_dir, build)
+    return stream_store(spark, f"{root}/store")
+
+
+def after_delete(spark: SparkSession, feed_dir: str, kind: str):
+    """Run a delete job once per session; returns its report DataFrame, written to the store."""
+    from brewlake.plans import maintenance
+
+    key = memo_key(spark, f"delete-{kind}", feed_dir)
+    if key not in _REPORTS:
+        root = new_root(spark, f"delete-{kind}")
+        if kind == "cascade":
+            out = maintenance.delete_users_cascade(operational(spark, feed_dir), root)
+        elif kind == "set_null":
+            out = maintenance.delete_categories_set_null(operational(spark, feed_dir), root)
+        else:
+            out = maintenance.delete_users_restricted(warehouse(spark, feed_dir), root)
+        _REPORTS[key] = out
+    return _REPORTS[key]
+
+
+_REPORTS: dict = {}

@@ -86,8 +86,14 @@ def build_dates(days: DataFrame) -> DataFrame:
     return days.select(date_id("date").alias("date_id"), "date", *date_parts("date"))
 
 
-def new_rows(table: str, src: TableStore, wh: TableStore, as_of: str, calendar: str) -> tuple[DataFrame, DataFrame | None]:
-    """Rows to append to ``table`` and, for the order fact, the refused orders."""
+def new_rows(table: str, src: TableStore, wh: TableStore, as_of: str, calendar: str,
+             items: str = "all") -> tuple[DataFrame, DataFrame | None]:
+    """Rows to append to ``table`` and, for the order fact, the refused orders.
+
+    ``items='first_week'`` counts an order's items over the lines stored in
+    the first batch that stored any of its lines: what a weekly refresh saw
+    when the order first reached the fact.
+    """
     dates = wh.read("dim_dates")
     plain = {
         "dim_user_profiles": ("user_profiles", ["profile_id", "user_id", "first_name", "last_name",
@@ -112,8 +118,11 @@ def new_rows(table: str, src: TableStore, wh: TableStore, as_of: str, calendar:
         existing = wh.read("dim_dates").select("date")
         rows = build_dates(calendar_days(src, calendar).join(existing, "date", "left_anti"))
     elif table == "fact_orders":
-        lines = (src.read("order_details").groupBy("order_id")
-                 .agg(F.sum("quantity").cast("int").alias("total_items")))
+        details = src.read("order_details")
+        if items == "first_week":
+            first = details.groupBy("order_id").agg(F.min("load_batch").alias("_first_batch"))
+            details = details.join(first, "order_id").filter(F.col("load_batch") == F.col("_first_batch"))
+        lines = details.groupBy("order_id").agg(F.sum("quantity").cast("int").alias("total_items"))
         orders = src.read("orders").join(wh.read("fact_orders").select("order_id"), "order_id", "left_anti")
         with_lines = orders.join(lines, "order_id")
         rows = lookup_date_key(with_lines, dates, "order_date", "order_date_id").select(
@@ -155,6 +164,7 @@ def load_warehouse(
     as_of: str = DEFAULT_AS_OF,
     calendar: str = "orders",
     on_error: str = "quarantine",
+    items: str = "all",
 ) -> DataFrame:
     """Copy new operational rows into the warehouse at ``root``.
 
@@ -166,7 +176,7 @@ def load_warehouse(
     run = max((c.load_batch for c in wh.ledger()), default=0) + 1
     report = []
     for table in WAREHOUSE_ORDER:
-        rows, refused = new_rows(table, source, wh, as_of, calendar)
+        rows, refused = new_rows(table, source, wh, as_of, calendar, items)
         scratch = wh.scratch(table)
         rows.write.parquet(scratch)
         staged = spark.read.schema(rows.schema).parquet(scratch)

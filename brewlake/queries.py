@@ -310,3 +310,62 @@ def late_arrivals_report(spark, feed_dir):
 
 def duplicate_deliveries(spark, feed_dir):
     return reports.duplicate_deliveries(read_feeds(spark, feed_dir))
+
+
+# ------------------------------------------------- history, deletes, audits
+def user_history(spark, feed_dir):
+    """Every version of the type 2 user history."""
+    return state.history(spark, feed_dir).select(
+        "email", "start_date", "end_date", "is_current", "username", "password", "created_at", "updated_at")
+
+
+def current_users(spark, feed_dir):
+    from brewlake.plans.history import current_users as live
+    return live(state.history(spark, feed_dir))
+
+
+def user_version_at_order(spark, feed_dir):
+    from brewlake.plans.history import user_version_at_order as at_order
+    return at_order(_op(spark, feed_dir), state.history(spark, feed_dir))
+
+
+def delete_users_cascade(spark, feed_dir):
+    """Delete the test-inbox users with everything they own; rows before and deleted per table."""
+    return state.after_delete(spark, feed_dir, "cascade")
+
+
+def delete_categories_set_null(spark, feed_dir):
+    """Delete the gift-set categories; their products keep loading with no category."""
+    return state.after_delete(spark, feed_dir, "set_null")
+
+
+def delete_users_restricted(spark, feed_dir):
+    """Refuse to delete warehouse users still referenced by facts; what blocks it."""
+    return state.after_delete(spark, feed_dir, "restrict")
+
+
+def audit_unique_keys(spark, feed_dir):
+    from brewlake.plans.maintenance import audit_unique_keys as audit
+    return audit(_op(spark, feed_dir))
+
+
+def audit_foreign_keys(spark, feed_dir):
+    from brewlake.plans.maintenance import audit_foreign_keys as audit
+    return audit(_wh(spark, feed_dir))
+
+
+def incremental_weekly_refresh(spark, feed_dir):
+    """Order facts after refreshing week by week, item counts as first seen."""
+    return tables.fact_orders(state.weekly(spark, feed_dir))
+
+
+def stream_product_views_ingest(spark, feed_dir):
+    """Views stored by the streaming ingestion, each delivered line applied once."""
+    from brewlake.streaming.ingest import stored_views
+    return stored_views(state.stream(spark, feed_dir, "views"), _op(spark, feed_dir))
+
+
+def stream_order_ingest(spark, feed_dir):
+    """Orders stored by the streaming ingestion with line count and quantity."""
+    from brewlake.streaming.ingest import order_summary
+    return order_summary(state.stream(spark, feed_dir, "orders"), _op(spark, feed_dir))

@@ -140,3 +140,7 @@ WAREHOUSE: dict[str, StructType] = {
 WAREHOUSE_ID = {t: s.fields[0].name for t, s in WAREHOUSE.items()}
 
 REJECTS = _schema(("table_name", S), ("record_id", L), ("reason", S))
+
+USER_HISTORY = _schema(("user_id", L), ("email", S), ("start_date", TS), ("end_date", TS),
+                       ("is_current", BooleanType()), ("username", S), ("password", S), ("created_at", TS),
+                       ("updated_at", TS))
