@@ -26,6 +26,7 @@ batches (inserting nothing) and a stopped run resumes where it stopped.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,6 +63,28 @@ TABLE_FEED = {
     "user_roles": "user_roles",
 }
 
+# Parent tables each load reads; tables of one level only depend on earlier
+# levels, so a level's tables load concurrently.
+DEPENDS = {
+    "users": [], "categories": [], "flavor_profiles": [], "origins": [], "suppliers": [], "roles": [],
+    "user_profiles": ["users"], "products": ["categories", "flavor_profiles", "origins"],
+    "user_roles": ["users", "roles"], "orders": ["users", "products"],
+    "product_suppliers": ["products", "suppliers"], "reviews": ["users", "products"],
+    "wishlists": ["users", "products"], "product_views": ["users", "products"],
+    "order_details": ["orders", "users", "products"], "wishlist_items": ["wishlists", "users", "products"],
+}
+
+
+def levels(depends: dict[str, list[str]], order: list[str]) -> list[list[str]]:
+    """Group tables into levels whose parents all sit in earlier levels."""
+    out, placed = [], set()
+    while len(placed) < len(order):
+        level = [t for t in order if t not in placed and all(p in placed for p in depends[t])]
+        out.append(level)
+        placed.update(level)
+    return out
+
+
 # Columns that order new rows for id assignment (insertion order).
 ID_ORDER = {
     "users": ["load_batch", "user_line"],
@@ -503,14 +526,27 @@ def load_operational(
     batches = feed_batches(feeds)
     if through_batch is not None:
         batches = [b for b in batches if b <= through_batch]
-    for table in TABLE_ORDER:
-        done = store.through(table)
-        pending = [b for b in batches if b > done]
+    def one(table: str) -> None:
+        pending = [b for b in batches if b > store.through(table)]
         if pending:
             load_table(store, table, feeds[TABLE_FEED[table]], pending, on_error)
+
+    run_levels(levels(DEPENDS, TABLE_ORDER), one)
     return batch_report(store, batches)
 
 
+def run_levels(groups: list[list[str]], work: Callable[[str], None], threads: int = 8) -> None:
+    """Run ``work`` for every table, level by level, tables of a level concurrently.
+
+    Spark schedules the concurrent jobs on the same executors; a failure in
+    any table stops the run after its level, with earlier commits kept.
+    """
+    with ThreadPoolExecutor(max_workers=threads) as pool:
+        for group in groups:
+            for f in [pool.submit(work, t) for t in group]:
+                f.result()
+
+
 def batch_report(store: TableStore, batches: list[int] | None = None) -> DataFrame:
     """Inserted and rejected rows per (batch, table) as recorded by the commits."""
     led = store.ledger_frame().filter(F.col("table_name").isin(TABLE_ORDER))

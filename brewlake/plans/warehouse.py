@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from brewlake.functions import date_id, date_parts, to_day, validity_columns
 from brewlake.operators.integrity import check_append
 from brewlake.operators.lookups import lookup_date_key
+from brewlake.plans.operational import levels, run_levels
 from brewlake.schemas import REJECTS, WAREHOUSE, WAREHOUSE_ID
 from brewlake.sources.store import TableStore
 
@@ -175,7 +176,8 @@ def load_warehouse(
     wh = warehouse_store(spark, root)
     run = max((c.load_batch for c in wh.ledger()), default=0) + 1
     report = []
-    for table in WAREHOUSE_ORDER:
+
+    def one(table: str) -> None:
         rows, refused = new_rows(table, source, wh, as_of, calendar, items)
         scratch = wh.scratch(table)
         rows.write.parquet(scratch)
@@ -195,6 +197,13 @@ def load_warehouse(
         commits.append((table, path, {run: (inserted, refused_n)}))
         wh.commit_many(commits)
         report.append((table, inserted, refused_n))
+
+    depends = {t: [] for t in WAREHOUSE_ORDER}
+    for child, _, parent, _ in REFERENCES:
+        depends[child].append(parent)
+    depends["fact_orders"] += ["dim_dates"]
+    run_levels(levels(depends, WAREHOUSE_ORDER), one)
+    report.sort(key=lambda r: WAREHOUSE_ORDER.index(r[0]))
     return spark.createDataFrame(report, "table_name string, inserted_rows bigint, rejected_rows bigint")
 
 

@@ -11,6 +11,7 @@ The store assumes a single writer per root, like any batch warehouse job.
 
 from __future__ import annotations
 
+import threading
 import uuid
 from dataclasses import dataclass
 
@@ -48,16 +49,18 @@ class TableStore:
         self.schemas = schemas
         self.run_id = uuid.uuid4().hex[:12]
         self._ledger: list[Commit] | None = None
+        self._lock = threading.RLock()
 
     # -- ledger -------------------------------------------------------------
     def ledger(self) -> list[Commit]:
-        if self._ledger is None:
-            try:
-                rows = self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.root}/_commits").collect()
-            except AnalysisException:
-                rows = []
-            self._ledger = [Commit(**r.asDict()) for r in rows]
-        return self._ledger
+        with self._lock:
+            if self._ledger is None:
+                try:
+                    rows = self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.root}/_commits").collect()
+                except AnalysisException:
+                    rows = []
+                self._ledger = [Commit(**r.asDict()) for r in rows]
+            return list(self._ledger)
 
     def ledger_frame(self) -> DataFrame:
         rows = [(c.table_name, c.path, c.load_batch, c.inserted_rows, c.rejected_rows, c.run_id)
@@ -107,9 +110,11 @@ class TableStore:
                 for table, path, counts in commits for b, (i, r) in sorted(counts.items())]
         if not rows:
             return
-        (self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1)
-         .write.mode("append").json(f"{self.root}/_commits"))
-        self.ledger().extend(Commit(*r) for r in rows)
+        with self._lock:
+            (self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1)
+             .write.mode("append").json(f"{self.root}/_commits"))
+            self.ledger()
+            self._ledger.extend(Commit(*r) for r in rows)
 
     def scratch(self, name: str) -> str:
         """A fresh folder for intermediate results of this run."""
