@@ -398,3 +398,45 @@ def duplicate_deliveries(feeds: dict[str, DataFrame]) -> DataFrame:
                       .alias("redelivered_rows"),
                       (F.coalesce("distinct_lines", F.lit(0)) - F.col("_contents")).cast("long")
                       .alias("repeated_content_rows"))
+
+
+# Reference SQL (DuckDB dialect) over the feed tables registered under their
+# names; the tests compare the Spark reports above with it.
+LATE_ARRIVALS_SQL = """
+WITH ev AS (
+  SELECT 'order_rows' AS feed, line_no, load_batch, order_date AS t FROM order_rows
+  UNION ALL SELECT 'reviews', line_no, load_batch, review_date FROM reviews
+  UNION ALL SELECT 'product_views', line_no, load_batch, view_date FROM product_views
+  UNION ALL SELECT 'product_suppliers', line_no, load_batch, supply_date FROM product_suppliers
+  UNION ALL SELECT 'wishlist_rows', line_no, load_batch, created_at FROM wishlist_rows
+), parsed AS (
+  SELECT feed, line_no, load_batch,
+         CASE WHEN regexp_full_match(substr(t, 1, 19), '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+              THEN try_strptime(substr(t, 1, 19), '%Y-%m-%d %H:%M:%S') END AS ts
+  FROM ev
+), lagged AS (
+  SELECT feed, line_no,
+         CAST(load_batch - (1 + floor(date_diff('day', DATE '2024-01-01', CAST(ts AS DATE)) / 7)) AS INTEGER) AS lag_weeks
+  FROM parsed WHERE ts IS NOT NULL
+)
+SELECT feed, lag_weeks, count(DISTINCT line_no) AS late_rows
+FROM lagged WHERE lag_weeks >= 1
+GROUP BY feed, lag_weeks
+ORDER BY feed, lag_weeks
+"""
+
+
+def _duplicate_deliveries_sql() -> str:
+    from brewlake.schemas import FEED_COLUMNS
+
+    parts = [
+        f"SELECT '{feed}' AS feed, (SELECT count(*) FROM {feed}) AS total_rows, "
+        f"(SELECT count(DISTINCT line_no) FROM {feed}) AS distinct_lines, "
+        f"(SELECT count(*) FROM (SELECT DISTINCT {', '.join(cols)} FROM {feed})) AS contents"
+        for feed, cols in FEED_COLUMNS.items()
+    ]
+    return ("SELECT feed, total_rows, distinct_lines, total_rows - distinct_lines AS redelivered_rows, "
+            "distinct_lines - contents AS repeated_content_rows FROM (\n" + "\nUNION ALL\n".join(parts) + "\n)")
+
+
+DUPLICATE_DELIVERIES_SQL = _duplicate_deliveries_sql()

@@ -369,3 +369,9 @@ def stream_order_ingest(spark, feed_dir):
     """Orders stored by the streaming ingestion with line count and quantity."""
     from brewlake.streaming.ingest import order_summary
     return order_summary(state.stream(spark, feed_dir, "orders"), _op(spark, feed_dir))
+
+
+def audit_warehouse_keys(spark, feed_dir):
+    """Repeated ids per warehouse table after a load (zero everywhere when correct)."""
+    from brewlake.plans.maintenance import audit_warehouse_keys as audit
+    return audit(_wh(spark, feed_dir))
