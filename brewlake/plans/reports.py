@@ -22,10 +22,6 @@ from brewlake.sources.store import TableStore
 MONEY_SUM = "decimal(38,2)"
 
 
-def _avg(total, count) -> F.Column:
-    return (F.col(total).cast("double") / F.col(count)).alias("_avg")
-
-
 def _lines_with_products(op: TableStore) -> DataFrame:
     p = op.read("products").select("product_id", "name", "category_id", "origin_id", "flavor_id", "product_line")
     return op.read("order_details").select("order_id", "product_id", "quantity", "price").join(p, "product_id")

@@ -66,10 +66,6 @@ def warehouse_store(spark: SparkSession, root: str) -> TableStore:
     return TableStore(spark, root, STORE_SCHEMAS)
 
 
-def _copy(src: DataFrame, cols: list[str]) -> DataFrame:
-    return src.select(*cols)
-
-
 def calendar_days(source: TableStore, calendar: str = "orders") -> DataFrame:
     """Distinct days of stored activity: orders only, or every dated table."""
     days = source.read("orders").select(to_day("order_date").alias("date"))
