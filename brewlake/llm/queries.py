@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brewlake.llm import byte_bpe, decontamination, quality_rules, subword_classifier, token_files, toxicity
+from brewlake.llm import byte_bpe, decontamination, hidden_markov, quality_rules, subword_classifier, token_files, toxicity
+from brewlake.llm.labelled import held_out
 from brewlake.session import new_root
 
 END_ID = 2
@@ -54,3 +55,8 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold passages of the benchmark, with the items found."""
     return decontamination.contaminated(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of every document under a hidden Markov model learned from nine tenths of them."""
+    return hidden_markov.score_documents(_table(spark, folder, "documents"), held_out(10))
