@@ -20,8 +20,8 @@ import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from brewlake.llm.storage import stored
 from brewlake.llm.words import Words, slices
-from brewlake.session import new_root
 
 END = np.uint64(0x1D8E4E27C47D124F)  # the token after every text's last word
 SLOTS, ENDINGS = 4096, 1024
@@ -252,13 +252,6 @@ def score_documents(documents: DataFrame, held_out, states: int = 8, rounds: int
     word frequencies) and score (the hidden Markov model).  Both count all unseen words as one.  Training makes
     ``rounds`` passes over all data.  Repeated rows are scored one by one.
     """
-    spark = documents.sparkSession
-
-    def stored(df: DataFrame, name: str) -> DataFrame:
-        path = new_root(spark, name)
-        df.write.parquet(path)
-        return spark.read.schema(df.schema).parquet(path)
-
     blocks = stored(documents.select("doc_id", "text", held_out.alias("held_out"), F.spark_partition_id().alias("part"))
                     .mapInArrow(_number_words, BLOCKS), "word-numbers")
     train_tokens = blocks.agg(F.coalesce(F.sum("train_tokens"), F.lit(0))).first()[0]

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brewlake.llm import byte_bpe, decontamination, hidden_markov, quality_rules, subword_classifier, token_files, toxicity
+from brewlake.llm import byte_bpe, decontamination, hidden_markov, jaccard_join, quality_rules, subword_classifier, token_files, toxicity
 from brewlake.llm.labelled import held_out
 from brewlake.session import new_root
 
@@ -60,3 +60,8 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
 def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     """Log10 probability of every document under a hidden Markov model learned from nine tenths of them."""
     return hidden_markov.score_documents(_table(spark, folder, "documents"), held_out(10))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents in groups linked by a similarity of 0.85 or more of their four-word shingles."""
+    return jaccard_join.near_duplicates(_table(spark, folder, "documents"), shingle=4, percent=85)
