@@ -61,8 +61,8 @@ def _repeated_words(words: Column) -> Column:
     return _let(windows, count)
 
 
-def text_statistics(documents: DataFrame) -> DataFrame:
-    """doc_id and the counts of each whole text; a null text has none of anything.
+def text_statistics(documents: DataFrame, *carried: Column) -> DataFrame:
+    """doc_id, ``carried`` columns and the counts of each whole text; a null text has none of anything.
 
     Words are runs of characters other than space and 0x09-0x0D.  Returns n_words, word_chars (characters in words),
     n_symbols, n_marks, n_upper, n_digits, n_lines (lines with a word), n_dup_lines (those equal to an earlier line)
@@ -80,8 +80,8 @@ def text_statistics(documents: DataFrame) -> DataFrame:
         "n_lines": F.col("x.n"), "n_dup_lines": F.col("x.n") - F.col("x.distinct"),
         "n_repeat_words": F.col("w.repeated"),
     }
-    return (documents.select("doc_id", "text", from_words.alias("w"), from_lines.alias("x"))
-            .select("doc_id", *[c.cast("long").alias(name) for name, c in counts.items()]))
+    return (documents.select("doc_id", "text", from_words.alias("w"), from_lines.alias("x"), *carried)
+            .select("doc_id", *documents.select(*carried).columns, *[c.cast("long").alias(name) for name, c in counts.items()]))
 
 
 def features() -> dict[str, Column]:
@@ -197,13 +197,14 @@ def learn_from_labels(documents: DataFrame, labels: DataFrame, sample: int = 12_
     return learn_decision_list([r.asDict() for r in rows])
 
 
-def judge(documents: DataFrame, rules: list[Rule], min_words: int = 50, max_repeated_percent: int = 50) -> DataFrame:
-    """The statistics of every document with base_failed, rule (the learned rule that rejects it) and kept.
+def judge(documents: DataFrame, rules: list[Rule], *carried: Column, min_words: int = 50,
+          max_repeated_percent: int = 50) -> DataFrame:
+    """The statistics of every document with ``carried`` columns, base_failed, rule (the learned rule that rejects it) and kept.
 
     A document fails the base test with fewer than ``min_words`` words or more than ``max_repeated_percent`` percent
     of its words in repeated 3-word windows.  It is kept if it passes and no learned rule covers it.
     """
     failed = ((F.col("n_words") < min_words)
               | (100 * F.col("n_repeat_words") > max_repeated_percent * F.col("n_words")))
-    return (text_statistics(documents).withColumns({"base_failed": failed, "rule": first_rule(rules)})
+    return (text_statistics(documents, *carried).withColumns({"base_failed": failed, "rule": first_rule(rules)})
             .withColumn("kept", ~F.col("base_failed") & F.col("rule").isNull()))

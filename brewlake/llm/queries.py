@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brewlake.llm import byte_bpe, decontamination, hidden_markov, jaccard_join, quality_rules, subword_classifier, token_files, toxicity
+from brewlake.llm import byte_bpe, decontamination, hidden_markov, jaccard_join, quality_rules, repeats, subword_classifier, token_files, toxicity
 from brewlake.llm.labelled import held_out
 from brewlake.session import new_root
 
@@ -65,3 +65,10 @@ def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Documents in groups linked by a similarity of 0.85 or more of their four-word shingles."""
     return jaccard_join.near_duplicates(_table(spark, folder, "documents"), shingle=4, percent=85)
+
+
+def repeated_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the 200-byte strings that occur more than once in the corpus."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    return repeats.cut_repeats(documents, length=200, keep_first=False).select(
+        "document.doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")

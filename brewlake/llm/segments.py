@@ -14,7 +14,7 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 
-from brewlake.llm.words import _BYTES, mix, powers
+from brewlake.llm.words import Spans
 
 WHITE_SPACE = "\t\n\v\f\r \x85\xa0                　"
 
@@ -84,11 +84,7 @@ class SegmentEncoder:
         cut[offsets[:-1][offsets[:-1] < n]] = True
         start = np.flatnonzero(cut)
         end = np.append(start[1:], n)
-        up, down = powers(n)
-        sums = np.zeros(n + 1, np.uint64)
-        np.cumsum(_BYTES[data] * up[:n], out=sums[1:])
-        distinct, one, inverse = np.unique(mix((sums[end] - sums[start]) * down[start]), return_index=True,
-                                           return_inverse=True)
+        distinct, one, inverse = np.unique(Spans(data)(start, end), return_index=True, return_inverse=True)
         if len(self.known) + len(distinct) > self.limit:
             self._clear()
         at = np.searchsorted(self.known, distinct)

@@ -79,6 +79,23 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
             at = end
 
 
+class Spans:
+    """Hashes of byte spans of one text: equal bytes have equal hashes, here and in any other text."""
+
+    def __init__(self, data: np.ndarray, values: np.ndarray = _BYTES):
+        up, self._down = powers(len(data))
+        self._sums = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum(values[data] * up[:len(data)], out=self._sums[1:])
+
+    def __call__(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        return mix((self._sums[end] - self._sums[start]) * self._down[start])
+
+    def every(self, size: int) -> np.ndarray:
+        """Hashes of the ``size`` bytes from each position on."""
+        n = max(len(self._sums) - size, 0)
+        return mix((self._sums[size:] - self._sums[:n]) * self._down[:n])
+
+
 class Words:
     """Words of a run of documents: byte spans, 64-bit hashes and the index of each document's first word.
 
@@ -98,17 +115,10 @@ class Words:
             joined = np.unique(joined)
             edges = np.sort(np.concatenate([edges, joined, joined]))
         self.start, self.end = edges[0::2], edges[1::2]
-        up, down = powers(n)
-        sums = np.zeros(n + 1, np.uint64)
-        np.cumsum((_LOWER if lower else _BYTES)[data] * up[:n], out=sums[1:])
-        self._sums, self._down = sums, down
+        self.spans = Spans(data, _LOWER if lower else _BYTES)
         self.hash = self.spans(self.start, self.end)
         self.first = np.searchsorted(self.start, offsets)
 
-    def spans(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        """Hashes of other byte spans of the same text; equal bytes give the hash of an equal word."""
-        return mix((self._sums[end] - self._sums[start]) * self._down[start])
-
     def __len__(self) -> int:
         return len(self.start)
 
