@@ -28,7 +28,6 @@ from brewlake.llm.words import Words, mix, shingles, slices
 BUCKETS = 1 << 20
 PART = 1 << 12
 LONGEST = 4
-SKETCH_BITS = 2048
 CHUNK = 1024
 
 
@@ -62,13 +61,30 @@ def _sets(data: np.ndarray, offsets: np.ndarray, k: int) -> list[np.ndarray]:
     return [np.unique(part) for part in np.split(h[order], np.searchsorted(doc[order], np.arange(1, len(offsets) - 1)))]
 
 
+def parity_sketch(h: np.ndarray) -> bytes:
+    """Parities of the numbers of shingles in buckets, half as many or more as there are shingles.
+
+    Two sets differ in at least as many shingles as their parities differ in.
+    """
+    width = max(64, 1 << max(len(h) // 2 - 1, 0).bit_length())
+    odd = np.bincount((mix(h) & np.uint64(width - 1)).astype(np.int64), minlength=width).astype(np.uint8) & 1
+    return np.packbits(odd).tobytes()
+
+
+def _fold(sketch: np.ndarray) -> np.ndarray:
+    """Sketches with half as many buckets."""
+    half = sketch.shape[-1] // 2
+    return sketch[..., :half] ^ sketch[..., half:]
+
+
 def _prefixes(k: int, percent: int, excess: np.ndarray):
-    """Per document: set size, 128-bit fingerprint, rank and prefix.  ``excess``: documents expected per shingle."""
+    """Per document: set size, 128-bit fingerprint, sketch, rank and prefix.  ``excess``: documents expected per shingle."""
     level = np.where(excess > 0, np.log2(np.maximum(excess, 1)).astype(np.uint64) + np.uint64(1), np.uint64(0))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in slices(batches):
-            out: dict = {"doc_id": rows.column("doc_id"), "n_shingles": [], "f1": [], "f2": [], "rank": [], "prefix": []}
+            out: dict = {"doc_id": rows.column("doc_id"), "n_shingles": [], "f1": [], "f2": [], "rank": [], "prefix": [],
+                         "sketch": []}
             for h in _sets(data, offsets, k):
                 n = len(h)
                 bucket = _bucket(h)
@@ -81,6 +97,7 @@ def _prefixes(k: int, percent: int, excess: np.ndarray):
                 out["f1"].append(int(mix(h).sum().astype(np.int64)))
                 out["f2"].append(int(mix(h ^ np.uint64(0xA5A5A5A5)).sum().astype(np.int64)))
                 out["rank"].append((999 - common << 44) + (n << 4) + need)
+                out["sketch"].append(parity_sketch(h))
                 out["prefix"].append(h[order[:short + need]].astype(np.int64))
             out["prefix"] = pa.array(out["prefix"], pa.list_(pa.int64()))
             yield pa.RecordBatch.from_pydict(out)
@@ -101,8 +118,21 @@ def _comparable(percent: int) -> Column:
     return 100 * F.least(_size("rank_a"), _size("rank_b")) >= percent * F.greatest(_size("rank_a"), _size("rank_b"))
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Of pairs ``a``, ``b``, those whose whole sets are similar enough."""
+def _may_link(a: bytes, b: bytes, sizes: int, percent: int) -> bool:
+    x, y = (np.frombuffer(s, np.uint8) for s in (a, b))
+    while len(x) != len(y):
+        x, y = (_fold(x), y) if len(x) > len(y) else (x, _fold(y))
+    return (100 + percent) * int(np.bitwise_count(x ^ y).sum()) <= (100 - percent) * sizes
+
+
+def _linked(documents: DataFrame, pairs: DataFrame, sketches: DataFrame, k: int, percent: int) -> DataFrame:
+    """Of pairs ``a``, ``b``, those whose whole sets are similar enough; sketches rule most others out."""
+
+    def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = (batch.column(c).to_pylist() for c in ("sketch_a", "sketch_b", "sizes"))
+            keep = [_may_link(x, y, n, percent) for x, y, n in zip(*columns)]
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -113,9 +143,15 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 keep.append(100 * both >= percent * (len(x) + len(y) - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    side = lambda s: sets.select(F.col("doc_id").alias(s), F.col("shingles").alias(f"set_{s}"))
-    return pairs.join(side("b"), "b").join(side("a"), "a").select("a", "b", "set_a", "set_b").mapInArrow(
-        compare, "a bigint, b bigint")
+    side = lambda df, s, c: df.select(F.col("doc_id").alias(s), F.col(c).alias(f"{c}_{s}"), F.col("n_shingles").alias(f"n_{s}"))
+    likely = stored(pairs.select("a", "b").join(side(sketches, "a", "sketch"), "a").join(side(sketches, "b", "sketch"), "b")
+                    .select("a", "b", "sketch_a", "sketch_b", (F.col("n_a") + F.col("n_b")).alias("sizes"))
+                    .mapInArrow(sift, "a bigint, b bigint"), "likely-pairs")
+    wanted = likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    sets = stored(_whole_sets(documents, wanted, k), "shingles")
+    whole = lambda s: sets.select(F.col("doc_id").alias(s), F.col("shingles").alias(f"set_{s}"))
+    return stored(likely.join(whole("b"), "b").join(whole("a"), "a").select("a", "b", "set_a", "set_b")
+                  .mapInArrow(compare, "a bigint, b bigint"), "links")
 
 
 def _whole_sets(documents: DataFrame, wanted: DataFrame, k: int) -> DataFrame:
@@ -140,17 +176,8 @@ def _whole_sets(documents: DataFrame, wanted: DataFrame, k: int) -> DataFrame:
                 [s.astype("<u8").tobytes() for s in _sets(data, offsets, k)], pa.binary())], ["doc_id", "shingles"])
 
     found = documents.select("doc_id", "text").mapInArrow(pick, "doc_id bigint, text string")
-    return (found.join(wanted, "doc_id", "left_semi").mapInArrow(build, "doc_id bigint, shingles binary")
-            .dropDuplicates(["doc_id"]))
-
-
-def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Parities of the numbers of shingles in 2,048 buckets: two sets differ at least where their parities do."""
-    for batch in batches:
-        out = [np.packbits(np.bincount((mix(np.frombuffer(s.as_buffer(), "<u8")) >> np.uint64(53)).astype(np.int64),
-                                       minlength=SKETCH_BITS).astype(np.uint8) & 1).tobytes()
-               for s in batch.column("shingles")]
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(out, pa.binary())], ["rep", "sketch"])
+    return (found.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+            .mapInArrow(build, "doc_id bigint, shingles binary"))
 
 
 def _apart(percent: int):
@@ -160,16 +187,24 @@ def _apart(percent: int):
         rep, rank, component, chunk = (rows[c].to_numpy() for c in ("rep", "rank", "component", "chunk"))
         i, j = rows["i"][0].as_py(), rows["j"][0].as_py()
         left, right = np.flatnonzero(chunk == i), np.flatnonzero(chunk == j)
-        size, sketch = rank >> 4 & (1 << 40) - 1, np.frombuffer(b"".join(rows["sketch"].to_pylist()), "<u8")
-        sketch = sketch.reshape(len(rep), -1)
+        size = rank >> 4 & (1 << 40) - 1
+        raw = [np.frombuffer(x.as_buffer(), np.uint8) for chunked in rows["sketch"].chunks for x in chunked]
+        width = np.fromiter(map(len, raw), np.int64, len(raw))
+        at_width = {}  # sketches by width, with those of the next larger one folded
+        for w in np.unique(np.concatenate([width, width // 2])).tolist():
+            at_width[w] = np.zeros((len(raw), w), np.uint8)
+            for i in np.flatnonzero((width == w) | (width == 2 * w)).tolist():
+                at_width[w][i] = raw[i] if width[i] == w else _fold(raw[i])
         found = []
         for x in left.tolist():
             y = right[right > x] if i == j else right
-            total = size[x] + size[y]
-            y = y[(component[y] != component[x]) & (100 * np.minimum(size[x], size[y]) >= percent * np.maximum(size[x], size[y]))]
-            total = size[x] + size[y]
-            differ = np.bitwise_count(sketch[y] ^ sketch[x]).sum(1, dtype=np.int64)
-            y = y[(100 + percent) * differ <= (100 - percent) * total]
+            y = y[(component[y] != component[x])
+                  & (100 * np.minimum(size[x], size[y]) >= percent * np.maximum(size[x], size[y]))]
+            differ = np.zeros(len(y), np.int64)
+            for w in {int(width[x]), int(width[x]) // 2}:  # comparable sizes have equal or neighbouring widths
+                here = np.minimum(width[y], width[x]) == w
+                differ[here] = np.bitwise_count(at_width[w][y[here]] ^ at_width[w][x]).sum(1, dtype=np.int64)
+            y = y[(100 + percent) * differ <= (100 - percent) * (size[x] + size[y])]
             if len(y):
                 found.append((np.minimum(rep[x], rep[y]), np.maximum(rep[x], rep[y]),
                               np.minimum(rank[x] & 15, rank[y] & 15)))
@@ -220,7 +255,8 @@ def near_duplicates(documents: DataFrame, shingle: int = 5, percent: int = 80) -
 
     features = stored(documents.select("doc_id", "text").mapInArrow(
         _prefixes(shingle, percent, excess),
-        "doc_id bigint, n_shingles bigint, f1 bigint, f2 bigint, rank bigint, prefix array<bigint>"), "prefixes")
+        "doc_id bigint, n_shingles bigint, f1 bigint, f2 bigint, rank bigint, prefix array<bigint>, sketch binary"),
+        "prefixes")
     classes = (features.filter("n_shingles > 0 and doc_id is not null").groupBy("f1", "f2", "n_shingles")
                .agg(F.min(F.struct("doc_id", "rank", "prefix")).alias("r")))
     by_token = Window.partitionBy("token").orderBy("rank", "rep")
@@ -230,14 +266,14 @@ def near_duplicates(documents: DataFrame, shingle: int = 5, percent: int = 80) -
         .withColumn("alone", F.lag("rep").over(by_token).isNull() & F.lead("rep").over(by_token).isNull())
         .filter("not alone").select("token", "rep", "rank", F.col("hub.rep").alias("hub"),
                                     F.col("hub.rank").alias("hub_rank")), "shared-prefixes")
-    sets = stored(_whole_sets(documents, lists.select(F.col("rep").alias("doc_id")).distinct(), shingle), "shingles")
+    sketches = features.filter("doc_id is not null").select("doc_id", "sketch", "n_shingles").dropDuplicates(["doc_id"])
 
     enough = F.count("*") >= F.min("need")
     with_hub = (lists.filter("rep <> hub")
                 .select(F.col("hub").alias("a"), F.col("rep").alias("b"), F.col("hub_rank").alias("rank_a"),
                         F.col("rank").alias("rank_b"), F.least(_need("rank"), _need("hub_rank")).alias("need"))
                 .filter(_comparable(percent)).groupBy("a", "b").agg(enough.alias("enough")).filter("enough"))
-    links = stored(_linked(with_hub, sets, percent), "links")
+    links = _linked(documents, with_hub, sketches, shingle, percent)
     groups = stored(connected_components(links), "components")
 
     placed = (lists.join(groups.withColumnRenamed("node", "rep"), "rep", "left")
@@ -251,13 +287,12 @@ def near_duplicates(documents: DataFrame, shingle: int = 5, percent: int = 80) -
                .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
                .select("token", F.least("chunk", "other").alias("i"), F.greatest("chunk", "other").alias("j"), "chunk",
                        "rep", "rank", "component"))
-    pairs = (chunked.join(sets.join(open_lists.select(F.col("rep").alias("doc_id")).distinct(), "doc_id", "left_semi")
-                          .mapInArrow(_sketch, "rep bigint, sketch binary"), "rep")
+    pairs = (chunked.join(sketches.select(F.col("doc_id").alias("rep"), "sketch"), "rep")
              .select("token", "i", "j", "chunk", "rep", "rank", "component", "sketch")
              .repartition("token", "i", "j").sortWithinPartitions("token", "i", "j")
              .mapInArrow(_apart(percent), "a bigint, b bigint, need bigint")
              .groupBy("a", "b").agg(enough.alias("enough")).filter("enough"))
-    more = stored(_linked(pairs, sets, percent), "links")
+    more = _linked(documents, pairs, sketches, shingle, percent)
     if not more.isEmpty():
         groups = stored(connected_components(links.unionAll(more)), "components")
 
