@@ -62,11 +62,11 @@ def _sets(data: np.ndarray, offsets: np.ndarray, k: int) -> list[np.ndarray]:
 
 
 def parity_sketch(h: np.ndarray) -> bytes:
-    """Parities of the numbers of shingles in buckets, half as many or more as there are shingles.
+    """Parities of the numbers of shingles in buckets, as many or more as there are shingles.
 
     Two sets differ in at least as many shingles as their parities differ in.
     """
-    width = max(64, 1 << max(len(h) // 2 - 1, 0).bit_length())
+    width = max(64, 1 << max(len(h) - 1, 0).bit_length())
     odd = np.bincount((mix(h) & np.uint64(width - 1)).astype(np.int64), minlength=width).astype(np.uint8) & 1
     return np.packbits(odd).tobytes()
 
@@ -210,14 +210,21 @@ def _apart(percent: int):
                               np.minimum(rank[x] & 15, rank[y] & 15)))
         return tuple(map(np.concatenate, zip(*found))) if found else None
 
+    def summed(found: list[tuple]) -> pa.RecordBatch:
+        """One row for each pair, with the number of shingles at which it was found."""
+        a, b, need = map(np.concatenate, zip(*found))
+        order = np.lexsort((b, a))
+        a, b, need = a[order], b[order], need[order]
+        first = np.flatnonzero(np.insert((np.diff(a) != 0) | (np.diff(b) != 0), 0, True))
+        shared = np.diff(np.append(first, len(a)))
+        return pa.RecordBatch.from_arrays([pa.array(x) for x in (a[first], b[first], np.minimum.reduceat(need, first),
+                                                                 shared)], ["a", "b", "need", "shared"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Rows come sorted by group; one that a batch leaves open goes on in the next."""
         rest: pa.Table | None = None
-
-        def emit(group: pa.Table) -> Iterator[pa.RecordBatch]:
-            if group.num_rows > 1 and (found := pairs(group)):
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in found], ["a", "b", "need"])
-
+        found: list[tuple] = []
+        held = 0
         for batch in batches:
             if not batch.num_rows:
                 continue
@@ -226,10 +233,17 @@ def _apart(percent: int):
             keys = np.stack([table[c].to_numpy() for c in ("token", "i", "j")])
             cuts = [0, *(np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(0)) + 1).tolist()]
             for a, b in zip(cuts, cuts[1:]):
-                yield from emit(table.slice(a, b - a))
+                if b - a > 1 and (new := pairs(table.slice(a, b - a))):
+                    found.append(new)
+                    held += len(new[0])
+                if held > 2_000_000:
+                    yield summed(found)
+                    found, held = [], 0
             rest = table.slice(cuts[-1]).combine_chunks()
-        if rest is not None:
-            yield from emit(rest)
+        if rest is not None and rest.num_rows > 1 and (new := pairs(rest)):
+            found.append(new)
+        if found:
+            yield summed(found)
 
     return run
 
@@ -279,19 +293,21 @@ def near_duplicates(documents: DataFrame, shingle: int = 5, percent: int = 80) -
     placed = (lists.join(groups.withColumnRenamed("node", "rep"), "rep", "left")
               .withColumn("component", F.coalesce("component", "rep")))
     mixed = placed.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    open_lists = stored(placed.join(mixed.filter("low <> high"), "token").select("token", "rep", "rank", "component"),
+    open_lists = stored(placed.join(mixed.filter("low <> high"), "token")
+                        .select("token", "rep", "rank", "component", "hub"),
                         "open-lists")
     # Lists longer than CHUNK are split, and each pair of parts is a group of its own.
     chunked = (open_lists.withColumn("chunk", F.floor((F.row_number().over(by_token) - 1) / CHUNK).cast("int"))
                .withColumn("chunks", F.max("chunk").over(Window.partitionBy("token")) + 1)
                .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
                .select("token", F.least("chunk", "other").alias("i"), F.greatest("chunk", "other").alias("j"), "chunk",
-                       "rep", "rank", "component"))
+                       "rep", "rank", "component", "hub"))
     pairs = (chunked.join(sketches.select(F.col("doc_id").alias("rep"), "sketch"), "rep")
+             .repartition("hub", "i", "j")  # lists of one group of copies meet in a task, which sums up their pairs
              .select("token", "i", "j", "chunk", "rep", "rank", "component", "sketch")
-             .repartition("token", "i", "j").sortWithinPartitions("token", "i", "j")
-             .mapInArrow(_apart(percent), "a bigint, b bigint, need bigint")
-             .groupBy("a", "b").agg(enough.alias("enough")).filter("enough"))
+             .sortWithinPartitions("token", "i", "j")
+             .mapInArrow(_apart(percent), "a bigint, b bigint, need bigint, shared bigint")
+             .groupBy("a", "b").agg((F.sum("shared") >= F.min("need")).alias("enough")).filter("enough"))
     more = _linked(documents, pairs, sketches, shingle, percent)
     if not more.isEmpty():
         groups = stored(connected_components(links.unionAll(more)), "components")
