@@ -79,12 +79,3 @@ def child_total(parent: DataFrame, child: DataFrame, key: str, col: str, out: st
     """Parent rows with the sum of a child column; NULL when there are no children."""
     sums = child.groupBy(key).agg(F.sum(col).alias(out))
     return parent.join(sums, key, "left")
-
-
-def bounded_broadcast(df: DataFrame, known_rows: int, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` only when its recorded row count is within ``max_rows``.
-
-    The count comes from the store's commit ledger, so the bound is proven
-    without a scan; beyond it the join is left to Spark's adaptive planning.
-    """
-    return F.broadcast(df) if known_rows <= max_rows else df

@@ -30,15 +30,20 @@ def _count(df: DataFrame, label: str, name: str) -> DataFrame:
     return df.groupBy().count().select(F.lit(label).alias("table_name"), F.col("count").alias(name))
 
 
-def _copy_store(src: TableStore, dst: TableStore, replaced: dict[str, DataFrame], counts: dict[str, int]) -> None:
-    """Write ``replaced`` tables into ``dst`` and keep the others by reference."""
+def _copy_store(src: TableStore, dst: TableStore, replaced: dict[str, DataFrame]) -> None:
+    """Write ``replaced`` tables into ``dst`` and keep the others by reference, so ``src`` must stay.
+
+    The loaded batches and their counts are carried over: later loads go on from there and never give an id twice.
+    """
     commits = []
     for t in src.schemas:
-        if t in replaced:
-            commits.append((t, dst.write(t, replaced[t]), {0: (counts[t], 0)}))
-        else:
-            for i, p in enumerate(src.paths(t)):
-                commits.append((t, p, {0: (src.row_count(t) if i == 0 else 0, 0)}))
+        loaded: dict[tuple, dict] = {}
+        new_path = dst.write(t, replaced[t]) if t in replaced else None
+        for c in src.ledger():
+            if c.table_name == t:
+                inserted, rejected = loaded.setdefault((t, new_path or c.path), {}).get(c.load_batch, (0, 0))
+                loaded[t, new_path or c.path][c.load_batch] = (inserted + c.inserted_rows, rejected + c.rejected_rows)
+        commits += [(*key, marks) for key, marks in loaded.items()]
     dst.commit_many(commits)
 
 
@@ -61,7 +66,7 @@ def delete_users_cascade(op: TableStore, out_root: str, emails: list[str] | None
     rows = {r.table_name: (r.rows_before, r.rows_deleted) for r in report.collect()}
     kept = {t: keep_rest(tables[t], gone[t], OPERATIONAL_ID[t]) for t in gone}
     dst = operational_store(op.spark, out_root)
-    _copy_store(op, dst, kept, {t: rows[t][0] - rows[t][1] for t in kept})
+    _copy_store(op, dst, kept)
     return op.spark.createDataFrame([(t, int(b), int(d)) for t, (b, d) in rows.items()],
                                     "table_name string, rows_before bigint, rows_deleted bigint")
 
@@ -79,10 +84,8 @@ def delete_categories_set_null(op: TableStore, out_root: str, names: list[str] |
     out = affected.select("product_line", "name", "former_category")
     new_cats = keep_rest(cats, doomed, "category_id")
     new_products = delete_set_null(products, "category_id", doomed, "category_id")
-    n_cats = new_cats.count()
     dst = operational_store(op.spark, out_root)
-    _copy_store(op, dst, {"categories": new_cats, "products": new_products},
-                {"categories": n_cats, "products": op.row_count("products")})
+    _copy_store(op, dst, {"categories": new_cats, "products": new_products})
     return out
 
 
@@ -107,8 +110,7 @@ def delete_users_restricted(wh: TableStore, out_root: str, emails: list[str] | N
         kept_users = keep_rest(users, ids, "user_id")
         kept_profiles = keep_rest(wh.read("dim_user_profiles"), ids, "user_id")
         dst = warehouse_store(wh.spark, out_root)
-        _copy_store(wh, dst, {"dim_users": kept_users, "dim_user_profiles": kept_profiles},
-                    {"dim_users": kept_users.count(), "dim_user_profiles": kept_profiles.count()})
+        _copy_store(wh, dst, {"dim_users": kept_users, "dim_user_profiles": kept_profiles})
     return out
 
 

@@ -42,7 +42,7 @@ from brewlake.functions import (
 )
 from brewlake.operators.admission import REJECTED, STORED, admit_first_batch
 from brewlake.operators.keys import BUCKET_LINES, first_rows, number_rows, offsets_from_counts
-from brewlake.operators.lookups import bounded_broadcast, lookup_optional, lookup_required, name_index
+from brewlake.operators.lookups import lookup_optional, lookup_required, name_index
 from brewlake.schemas import OPERATIONAL, OPERATIONAL_ID, QUARANTINE
 from brewlake.sources.feeds import feed_batches, read_feeds
 from brewlake.sources.store import TableStore
@@ -118,9 +118,6 @@ TEXT_LIMITS = {
     "suppliers": {"name": 255, "contact_name": 255, "phone_number": 25, "email": 255, "address": 255},
 }
 
-# Lookup tables that never grow with the data; broadcast below this many rows.
-SMALL_LOOKUP_ROWS = 1_000_000
-
 STORE_SCHEMAS = {**OPERATIONAL, "quarantine": QUARANTINE}
 
 
@@ -153,10 +150,6 @@ def _split(tagged: DataFrame, keep: list[str]) -> tuple[DataFrame, DataFrame]:
     return stored, rejected
 
 
-def _small(store_rows: dict[str, int], table: str, df: DataFrame) -> DataFrame:
-    return bounded_broadcast(df, store_rows.get(table, 0), SMALL_LOOKUP_ROWS)
-
-
 # --------------------------------------------------------------------- users
 def build_users(feed: DataFrame, st: dict, existing: DataFrame) -> DataFrame:
     """New users; e-mail identifies a user and is unique."""
@@ -236,12 +229,11 @@ def build_products(feed: DataFrame, st: dict, existing: DataFrame) -> DataFrame:
                        (F.col("updated_ts").isNull(), "updated_at is not a time")] + _length_rules("products"))
     tagged = admit_first_batch(f, ["name"], existing)
     stored = tagged.filter(F.col("_fate") == STORED)
-    rows = st["_rows"]
-    stored = lookup_optional(stored, _small(rows, "categories", st["categories"]), "category_name", "name",
+    stored = lookup_optional(stored, st["categories"], "category_name", "name",
                              {"category_id": "category_id"}, "cat")
-    stored = lookup_optional(stored, _small(rows, "origins", st["origins"]), "origin_country", "country_name",
+    stored = lookup_optional(stored, st["origins"], "origin_country", "country_name",
                              {"origin_id": "origin_id"}, "org")
-    stored = lookup_optional(stored, _small(rows, "flavor_profiles", st["flavor_profiles"]), "flavor_name", "name",
+    stored = lookup_optional(stored, st["flavor_profiles"], "flavor_name", "name",
                              {"flavor_id": "flavor_id"}, "flv")
     stored = stored.select(
         "name", "description", F.col("price_d").alias("price"), F.col("stock_i").alias("stock_quantity"),
@@ -308,13 +300,15 @@ def build_orders(feed: DataFrame, st: dict, existing: DataFrame) -> DataFrame:
     stored = heads.select("user_id", F.col("order_ts").alias("order_date"), "status",
                           F.col("total_d").alias("total_amount"), "delivery_address", "payment_method",
                           F.col("line_no").alias("order_line"), "load_batch")
-    return _tagged(stored, c.filter(F.col("_header_rule").isNotNull()))
+    return _tagged(stored, c.filter(F.col("_rule").isNotNull()))
 
 
 def build_order_details(feed: DataFrame, st: dict, existing: DataFrame) -> DataFrame:
-    """One line per (order, product); the first row wins and quantities never add."""
+    """One line per (order, product); the first row wins and quantities never add.
+
+    Rows that break a rule are rejected, and counted, with the orders.
+    """
     c = order_candidates(feed, st)
-    rejected = c.filter(F.col("_header_rule").isNull() & F.col("_line_rule").isNotNull())
     surv = c.filter(F.col("_rule").isNull() & F.col("_known"))
     orders = st["orders"].select("order_id", "user_id", F.col("order_date").alias("order_ts"))
     d = surv.join(orders, ["user_id", "order_ts"])
@@ -323,7 +317,8 @@ def build_order_details(feed: DataFrame, st: dict, existing: DataFrame) -> DataF
     lines = first_rows(d, ["order_id", "product_id"], ["load_batch", "line_no"], ["qty_i", "price_d"])
     stored = lines.select("order_id", "product_id", F.col("qty_i").alias("quantity"),
                           F.col("price_d").alias("price"), F.col("line_no").alias("detail_line"), "load_batch")
-    return _tagged(stored, rejected)
+    return stored.withColumns({"_fate": F.lit(STORED), "_rule": F.lit(None).cast("string"),
+                               "_src_line": F.lit(None).cast("long")})
 
 
 # ------------------------------------------------------------------ suppliers
@@ -418,7 +413,7 @@ def build_product_views(feed: DataFrame, st: dict, existing: DataFrame) -> DataF
 def build_user_roles(feed: DataFrame, st: dict, existing: DataFrame) -> DataFrame:
     f = feed.filter(F.col("role_name").isNotNull())
     f = lookup_required(f, st["users"], "username", "username", {"user_id": "user_id"}, "usr")
-    f = lookup_required(f, _small(st["_rows"], "roles", st["roles"]), "role_name", "role_name",
+    f = lookup_required(f, st["roles"], "role_name", "role_name",
                         {"role_id": "role_id"}, "rol")
     f = f.withColumn("_rule", F.lit(None).cast("string"))
     tagged = admit_first_batch(f, ["user_id", "role_id"], existing)
@@ -438,15 +433,23 @@ BUILDERS: dict[str, Callable[[DataFrame, dict, DataFrame], DataFrame]] = {
 
 # ----------------------------------------------------------------- the job
 class _Tables(dict):
-    """Stored parent tables, read on first use, each from its own store."""
+    """Stored parent tables, read on first use, each from its own store.
 
-    def __init__(self, store: TableStore, parents: dict[str, TableStore] | None = None):
+    A row sees parents of its own and earlier batches.  Parents loaded in an earlier run count as older than the
+    ``pending`` batches even if their number is higher, so that a late delivery finds all that is stored.
+    """
+
+    def __init__(self, store: TableStore, pending: list[int], parents: dict[str, TableStore] | None = None):
         super().__init__()
+        self.pending = pending
+        self.others = parents or {}
         self.sources = {t: (parents or {}).get(t, store) for t in TABLE_ORDER}
-        self["_rows"] = {t: self.sources[t].row_count(t) for t in TABLE_ORDER}
 
     def __missing__(self, table: str) -> DataFrame:
         df = self.sources[table].read(table)
+        if [b for b in self.sources[table].committed_batches(table) if b > min(self.pending)] and table not in self.others:
+            stored_before = (F.col("load_batch") > min(self.pending)) & ~F.col("load_batch").isin(self.pending)
+            df = df.withColumn("load_batch", F.when(stored_before, 0).otherwise(F.col("load_batch")))
         self[table] = df
         return df
 
@@ -461,9 +464,8 @@ def load_table(store: TableStore, table: str, feed: DataFrame, pending: list[int
     written and committed in the same ledger entry.
     """
     spark = store.spark
-    lo, hi = min(pending), max(pending)
-    feed = feed.filter((F.col("load_batch") >= lo) & (F.col("load_batch") <= hi))
-    tagged = BUILDERS[table](feed, _Tables(store, parents), store.read(table))
+    feed = feed.filter(F.col("load_batch").isin(pending))
+    tagged = BUILDERS[table](feed, _Tables(store, pending, parents), store.read(table))
     if "_copy" not in tagged.columns:
         tagged = tagged.withColumn("_copy", F.lit(0))
     # Materialize once: counts, quarantine and ids all read the staged rows.
@@ -489,7 +491,7 @@ def load_table(store: TableStore, table: str, feed: DataFrame, pending: list[int
     if on_error == "fail" and rejected_total:
         raise LoadRejected(f"{table}: {rejected_total} rejected feed rows; rerun with on_error='quarantine' "
                            f"to load the rest and list them")
-    offsets = offsets_from_counts(spark, buckets, store.row_count(table) + 1)
+    offsets = offsets_from_counts(spark, buckets, store.last_id(table) + 1)
     stored = number_rows(staged.filter(is_stored), offsets, batch_col, line_col, ID_ORDER[table], id_col)
     path = store.write(table, stored)
     commits = [(table, path, {b: tuple(c) for b, c in counts.items()})]
@@ -498,7 +500,7 @@ def load_table(store: TableStore, table: str, feed: DataFrame, pending: list[int
              .groupBy(F.col("_src_line").alias("line_no"), "load_batch").agg(F.min("_rule").alias("rule"))
              .select(F.lit(TABLE_FEED[table]).alias("feed"), "line_no", "load_batch",
                      F.lit(table).alias("table_name"), "rule"))
-        commits.insert(0, ("quarantine", store.write("quarantine", q), {hi: (0, 0)}))
+        commits.insert(0, ("quarantine", store.write("quarantine", q), {max(pending): (0, 0)}))
     for name, df, marks in extra or []:
         commits.insert(0, (name, store.write(name, df), marks))
     store.commit_many(commits)
@@ -510,11 +512,13 @@ def load_operational(
     root: str,
     on_error: str = "quarantine",
     through_batch: int | None = None,
+    not_yet: tuple[int, ...] = (),
 ) -> DataFrame:
     """Load all feed batches not yet loaded into the operational store at ``root``.
 
     ``feeds`` is a folder of feed tables or a dict of feed DataFrames.  With
-    ``through_batch`` only batches up to it are loaded (a weekly run).
+    ``through_batch`` only batches up to it are loaded (a weekly run), and batches in ``not_yet`` wait.  A batch that
+    was missing in earlier runs is loaded whenever it arrives, after what is stored by then.
     Returns (load_batch, table_name, inserted_rows, rejected_rows) for every
     batch present in the feeds and every table, from the commit ledger.
     """
@@ -526,8 +530,10 @@ def load_operational(
     batches = feed_batches(feeds)
     if through_batch is not None:
         batches = [b for b in batches if b <= through_batch]
+    batches = [b for b in batches if b not in not_yet]
+
     def one(table: str) -> None:
-        pending = [b for b in batches if b > store.through(table)]
+        pending = sorted(set(batches) - store.committed_batches(table))
         if pending:
             load_table(store, table, feeds[TABLE_FEED[table]], pending, on_error)
 

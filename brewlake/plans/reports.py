@@ -166,16 +166,17 @@ def products_per_supplier(op: TableStore) -> DataFrame:
     return g.join(s, "supplier_id").select("supplier_line", "name", "supply_count", "product_count")
 
 
-def approx_unique_viewers_by_product(op: TableStore, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct viewers (by e-mail) per product line, HyperLogLog++ sketch.
+def approx_unique_viewers_by_product(op: TableStore) -> DataFrame:
+    """Estimated distinct viewers (by e-mail) per product line, by HyperLogLog sketches.
 
     Sketches merge map-side, so even the hot product costs one small state per
-    partition; ``rsd`` is the relative standard deviation of the estimate.
+    partition.  With 2^14 registers small groups are counted exactly, large
+    ones within 1 or 2 percent.
     """
     u = op.read("users").select("user_id", "email")
     p = op.read("products").select("product_id", "product_line")
     v = op.read("product_views").select("user_id", "product_id").join(u, "user_id").join(p, "product_id")
-    return v.groupBy("product_line").agg(F.approx_count_distinct("email", rsd).cast("double").alias("unique_viewers"))
+    return v.groupBy("product_line").agg(F.hll_sketch_estimate(F.hll_sketch_agg("email", 14)).cast("double").alias("unique_viewers"))
 
 
 def approx_order_amount_quantiles(op: TableStore, accuracy: int = 10000) -> DataFrame:

@@ -12,13 +12,13 @@ from pyspark.sql import SparkSession
 
 from brewlake.plans.operational import load_operational, operational_store
 from brewlake.plans.warehouse import DEFAULT_AS_OF, load_warehouse, warehouse_store
-from brewlake.session import memo_key, new_root, remember, remembered
+from brewlake.session import folder_state, memo_key, new_root, remember, remembered
 from brewlake.sources.store import TableStore
 
 
 def operational(spark: SparkSession, feed_dir: str) -> TableStore:
     """Operational store holding every batch of the feeds in ``feed_dir``."""
-    key = memo_key(spark, "operational", feed_dir)
+    key = memo_key(spark, "operational", feed_dir, folder_state(spark, feed_dir))
     root = remembered(key)
     if root is None:
         root = new_root(spark, "operational")
@@ -30,7 +30,7 @@ def operational(spark: SparkSession, feed_dir: str) -> TableStore:
 def warehouse(spark: SparkSession, feed_dir: str, as_of: str = DEFAULT_AS_OF,
               calendar: str = "orders") -> TableStore:
     """Warehouse loaded once from the operational state of ``feed_dir``."""
-    key = memo_key(spark, "warehouse", feed_dir, as_of, calendar)
+    key = memo_key(spark, "warehouse", feed_dir, folder_state(spark, feed_dir), as_of, calendar)
     root = remembered(key)
     if root is None:
         source = operational(spark, feed_dir)
@@ -41,7 +41,7 @@ def warehouse(spark: SparkSession, feed_dir: str, as_of: str = DEFAULT_AS_OF,
 
 
 def _derived(spark: SparkSession, name: str, feed_dir: str, build) -> str:
-    key = memo_key(spark, name, feed_dir)
+    key = memo_key(spark, name, feed_dir, folder_state(spark, feed_dir))
     root = remembered(key)
     if root is None:
         root = new_root(spark, name)

@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from brewlake.plans import reports, tables
 from brewlake.plans import state
 from brewlake.plans.operational import batch_report
+from brewlake.plans.operational import load_operational as load_feeds
 from brewlake.plans.warehouse import build_dates, calendar_days, run_report
+from brewlake.session import new_root
 from brewlake.sources.feeds import read_feeds
 
 
@@ -31,6 +33,13 @@ def load_operational(spark: SparkSession, feed_dir: str) -> DataFrame:
     return batch_report(_op(spark, feed_dir))
 
 
+def load_late_weeks(spark: SparkSession, feed_dir: str, late_weeks: tuple[int, ...] = (2,)) -> DataFrame:
+    """Rows per (batch, table) when some weekly deliveries arrive after all others were loaded."""
+    root = new_root(spark, "late-weeks")
+    load_feeds(spark, feed_dir, root, not_yet=late_weeks)
+    return load_feeds(spark, feed_dir, root)
+
+
 def feed_quarantine(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Every feed row the operational load rejected, with the rule it broke."""
     return tables.quarantine(_op(spark, feed_dir))

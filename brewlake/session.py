@@ -8,6 +8,7 @@ that setting and never invents a machine-local folder.
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -24,7 +25,7 @@ def work_root(spark: SparkSession) -> str:
     sc = spark.sparkContext
     d = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not d:
-        if not sc.master.startswith("local"):
+        if not re.fullmatch(r"local(\[[^\[\]]*\])?", sc.master):
             raise RuntimeError("brewlake writes its tables under spark.checkpoint.dir; set it to a shared "
                                "folder on the session")
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="brewlake-"))
@@ -64,6 +65,13 @@ def memo_key(spark: SparkSession, *parts) -> tuple:
         os.path.abspath(p) if isinstance(p, str) and os.sep in p else p for p in parts)
 
 
+def folder_state(spark: SparkSession, folder: str) -> str:
+    """Number of files and bytes below ``folder``; changes when deliveries arrive."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).getContentSummary(path)
+    return f"{found.getFileCount()} files, {found.getLength()} bytes"
+
+
 def remembered(key: tuple) -> str | None:
     """Root of a store already loaded in this session for ``key``."""
     return _LOADED.get(key)

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import threading
 import uuid
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -50,6 +51,7 @@ class TableStore:
         self.run_id = uuid.uuid4().hex[:12]
         self._ledger: list[Commit] | None = None
         self._lock = threading.RLock()
+        self._held: list[tuple] | None = None
 
     # -- ledger -------------------------------------------------------------
     def ledger(self) -> list[Commit]:
@@ -67,15 +69,11 @@ class TableStore:
                 for c in self.ledger()]
         return self.spark.createDataFrame(rows, COMMIT_SCHEMA)
 
-    def through(self, table: str) -> int:
-        """Highest batch committed for ``table``; 0 before the first load."""
-        return max((c.load_batch for c in self.ledger() if c.table_name == table), default=0)
-
     def committed_batches(self, table: str) -> set[int]:
         return {c.load_batch for c in self.ledger() if c.table_name == table}
 
-    def row_count(self, table: str) -> int:
-        """Stored rows of ``table`` as recorded by its commits (no scan)."""
+    def last_id(self, table: str) -> int:
+        """Highest id ever given in ``table``: ids run from 1, and commits keep the count of rows deleted since."""
         return sum(c.inserted_rows for c in self.ledger() if c.table_name == table)
 
     def paths(self, table: str) -> list[str]:
@@ -111,11 +109,30 @@ class TableStore:
         if not rows:
             return
         with self._lock:
+            self.ledger()
+            if self._held is not None:
+                self._held.extend(rows)
+                self._ledger.extend(Commit(*r) for r in rows)
+                return
             (self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1)
              .write.mode("append").json(f"{self.root}/_commits"))
-            self.ledger()
             self._ledger.extend(Commit(*r) for r in rows)
 
+    @contextmanager
+    def together(self):
+        """Make all commits inside the block one: this object sees each at once, others see all or none."""
+        before, self._held = self.ledger(), []
+        try:
+            yield
+        except BaseException:
+            self._held, self._ledger = None, before
+            raise
+        held, self._held, self._ledger = self._held, None, before
+        by_increment: dict[tuple, dict] = {}
+        for table, path, batch, inserted, rejected, _ in held:
+            by_increment.setdefault((table, path), {})[batch] = (inserted, rejected)
+        self.commit_many([(*key, counts) for key, counts in by_increment.items()])
+
     def scratch(self, name: str) -> str:
         """A fresh folder for intermediate results of this run."""
         return f"{self.root}/_scratch/{name}-{self.run_id}-{uuid.uuid4().hex[:8]}"

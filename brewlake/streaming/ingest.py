@@ -35,10 +35,11 @@ def stream_store(spark: SparkSession, root: str) -> TableStore:
 
 def feed_stream(spark: SparkSession, feed_dir: str, feed: str, files_per_trigger: int = 1) -> DataFrame:
     """The feed's delivery files in ``feed_dir`` as a stream, one file per trigger."""
+    files = f"{feed_dir}/{feed}*.parquet"  # files, or folders of part files
+    spark.read.schema(feed_schema(feed)).parquet(files)  # fails if the feed has none
     return (spark.readStream.schema(feed_schema(feed))
-            .option("pathGlobFilter", f"{feed}*.parquet")
             .option("maxFilesPerTrigger", files_per_trigger)
-            .parquet(feed_dir))
+            .parquet(files))
 
 
 def _apply(store: TableStore, op: TableStore, tables: list[str], rows: DataFrame, micro_batch: int) -> None:
@@ -51,10 +52,11 @@ def _apply(store: TableStore, op: TableStore, tables: list[str], rows: DataFrame
         store.commit_many([("applied_lines", store.write("applied_lines", applied), {micro_batch: (0, 0)})])
         return
     parents = {"users": op, "products": op}
-    for i, table in enumerate(tables):
-        last = i == len(tables) - 1
-        extra = [("applied_lines", applied, {micro_batch: (0, 0)})] if last else None
-        load_table(store, table, fresh, batches, "quarantine", parents=parents, extra=extra)
+    with store.together():
+        for i, table in enumerate(tables):
+            last = i == len(tables) - 1
+            extra = [("applied_lines", applied, {micro_batch: (0, 0)})] if last else None
+            load_table(store, table, fresh, batches, "quarantine", parents=parents, extra=extra)
 
 
 def ingest(spark: SparkSession, feed_dir: str, feed: str, tables: list[str], op: TableStore, out_root: str,
