@@ -143,7 +143,7 @@ def _grow(rows: list[dict], cuts: dict[str, list[float]], max_conditions: int) -
     return rule
 
 
-def learn_decision_list(rows: list[dict], max_rules: int = 12, max_conditions: int = 3, cuts_per_feature: int = 64,
+def learn_decision_list(rows: list[dict], max_rules: int = 12, max_conditions: int = 3, cuts_per_class: int = 32,
                         min_precision: float = 0.95, min_covered: int = 5) -> list[Rule]:
     """Ordered rules whose documents are rejected, from rows with every feature and ``reject`` (0 or 1).
 
@@ -152,10 +152,12 @@ def learn_decision_list(rows: list[dict], max_rules: int = 12, max_conditions: i
     empty.
     """
     cuts = {}
-    for name in FEATURES:
-        values = sorted(r[name] for r in rows)
-        cuts[name] = sorted({values[i * len(values) // cuts_per_feature] for i in range(1, cuts_per_feature)}
-                            if values else ())
+    for name in FEATURES:  # quantiles of either class, its least value included, so that a clear border is met
+        found: set[float] = set()
+        for reject in (0, 1):
+            values = sorted(r[name] for r in rows if r["reject"] == reject)
+            found |= {values[i * len(values) // cuts_per_class] for i in range(cuts_per_class) if values}
+        cuts[name] = sorted(found)
     grow, prune = [r for i, r in enumerate(rows) if i % 3], rows[::3]
     rules: list[Rule] = []
     while len(rules) < max_rules:
