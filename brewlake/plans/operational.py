@@ -13,7 +13,8 @@ Row fates:
 * silent drop: a required field is NULL, the e-mail is malformed, a name
   lookup fails, or the key was stored by an earlier batch;
 * rejected: the row survived the drops but broke a parse, length, range or
-  uniqueness rule.  Rejected rows go to the quarantine table with the rule
+  uniqueness rule.  Rejected rows go to the quarantine table with the first
+  broken rule, checked in the order buyer, times, money, integers, lengths
   (``on_error='quarantine'``), or stop the load before the table is written
   (``on_error='fail'``);
 * stored: the rest, with a new id after the highest stored one.
@@ -223,10 +224,10 @@ def build_products(feed: DataFrame, st: dict, existing: DataFrame) -> DataFrame:
         "price_d": parse_money("price"), "stock_i": parse_integer("stock_quantity"),
         "created_ts": parse_timestamp("created_at"), "updated_ts": parse_timestamp("updated_at"),
     })
-    f = _with_rule(f, [(F.col("price_d").isNull(), "price is not money"),
-                       (F.col("stock_i").isNull(), "stock_quantity is not an integer"),
-                       (F.col("created_ts").isNull(), "created_at is not a time"),
-                       (F.col("updated_ts").isNull(), "updated_at is not a time")] + _length_rules("products"))
+    f = _with_rule(f, [(F.col("created_ts").isNull(), "created_at is not a time"),
+                       (F.col("updated_ts").isNull(), "updated_at is not a time"),
+                       (F.col("price_d").isNull(), "price is not money"),
+                       (F.col("stock_i").isNull(), "stock_quantity is not an integer")] + _length_rules("products"))
     tagged = admit_first_batch(f, ["name"], existing)
     stored = tagged.filter(F.col("_fate") == STORED)
     stored = lookup_optional(stored, st["categories"], "category_name", "name",
@@ -276,17 +277,12 @@ def order_candidates(feed: DataFrame, st: dict) -> DataFrame:
         "order_ts": parse_timestamp("order_date"), "total_d": parse_money("total_amount"),
         "qty_i": parse_integer("order_detail_quantity"), "price_d": parse_money("order_detail_price"),
     })
-    header_rules = _buyer_rules() + [
+    return _with_rule(f, _buyer_rules() + [
         (F.col("order_ts").isNull(), "order_date is not a time"),
         (F.col("total_d").isNull(), "total_amount is not money"),
-    ] + _length_rules("orders")
-    line_rules = [
-        (F.col("_known") & F.col("qty_i").isNull(), "order_detail_quantity is not an integer"),
         (F.col("_known") & F.col("price_d").isNull(), "order_detail_price is not money"),
-    ]
-    f = f.withColumn("_header_rule", first_failure(*header_rules))
-    f = f.withColumn("_line_rule", first_failure(*line_rules))
-    return f.withColumn("_rule", F.coalesce("_header_rule", "_line_rule"))
+        (F.col("_known") & F.col("qty_i").isNull(), "order_detail_quantity is not an integer"),
+    ] + _length_rules("orders"))
 
 
 def build_orders(feed: DataFrame, st: dict, existing: DataFrame) -> DataFrame:
@@ -338,8 +334,8 @@ def build_product_suppliers(feed: DataFrame, st: dict, existing: DataFrame) -> D
     f = lookup_required(f, st["products"], "product_name", "name", {"product_id": "product_id"}, "prd")
     f = lookup_required(f, st["suppliers"], "supplier_name", "name", {"supplier_id": "supplier_id"}, "sup")
     f = f.withColumns({"price_d": parse_money("supply_price"), "date_ts": parse_timestamp("supply_date")})
-    f = _with_rule(f, [(F.col("price_d").isNull(), "supply_price is not money"),
-                       (F.col("date_ts").isNull(), "supply_date is not a time")])
+    f = _with_rule(f, [(F.col("date_ts").isNull(), "supply_date is not a time"),
+                       (F.col("price_d").isNull(), "supply_price is not money")])
     tagged = admit_first_batch(f, ["product_id", "supplier_id"], existing)
     stored, rejected = _split(tagged, ["product_id", "supplier_id", F.col("price_d").alias("supply_price"),
                                        F.col("date_ts").alias("supply_date"), F.col("line_no").alias("supply_line"),
@@ -353,9 +349,9 @@ def build_reviews(feed: DataFrame, st: dict, existing: DataFrame) -> DataFrame:
     f = lookup_required(f, st["products"], "product_name", "name", {"product_id": "product_id"}, "prd")
     f = lookup_required(f, st["users"], "username", "username", {"user_id": "user_id"}, "usr")
     f = f.withColumns({"rating_i": parse_integer("rating"), "date_ts": parse_timestamp("review_date")})
-    f = _with_rule(f, [(F.col("rating_i").isNull(), "rating is not an integer"),
-                       (~F.col("rating_i").between(1, 5), "rating outside 1 to 5"),
-                       (F.col("date_ts").isNull(), "review_date is not a time")])
+    f = _with_rule(f, [(F.col("date_ts").isNull(), "review_date is not a time"),
+                       (F.col("rating_i").isNull(), "rating is not an integer"),
+                       (~F.col("rating_i").between(1, 5), "rating outside 1 to 5")])
     tagged = admit_first_batch(f, ["product_id", "user_id"], existing)
     stored, rejected = _split(tagged, ["product_id", "user_id", F.col("rating_i").alias("rating"), "comment",
                                        F.col("date_ts").alias("review_date"), F.col("line_no").alias("review_line"),

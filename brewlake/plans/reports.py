@@ -27,19 +27,32 @@ def _lines_with_products(op: TableStore) -> DataFrame:
     return op.read("order_details").select("order_id", "product_id", "quantity", "price").join(p, "product_id")
 
 
+def _sold_products(op: TableStore) -> DataFrame:
+    """Units and revenue per sold product; lines are summed before the join, so a hot product moves little data."""
+    sold = op.read("order_details").groupBy("product_id").agg(
+        F.sum("quantity").alias("units"), F.sum(line_amount("price", "quantity")).alias("revenue"))
+    return sold.join(op.read("products").select("product_id", "name", "category_id", "origin_id", "flavor_id"), "product_id")
+
+
+def _rows_per_product_name(op: TableStore, table: str, out: str) -> DataFrame:
+    """Rows of ``table`` per product name, counted by product id before the join."""
+    p = op.read("products").select("product_id", F.col("name").alias("product_name"))
+    return (op.read(table).groupBy("product_id").agg(F.count(F.lit(1)).alias("_n")).join(p, "product_id")
+            .groupBy("product_name").agg(F.sum("_n").alias(out)))
+
+
 # ------------------------------------------------------ operational reports
 def top_products_sold(op: TableStore, k: int = 5) -> DataFrame:
     """Product names with the most units sold."""
-    g = (_lines_with_products(op).groupBy(F.col("name").alias("product_name"))
-         .agg(F.sum("quantity").cast("long").alias("total_sold")))
+    g = _sold_products(op).groupBy(F.col("name").alias("product_name")).agg(F.sum("units").alias("total_sold"))
     return top_k(g, "total_sold", "product_name", k)
 
 
 def revenue_by_category(op: TableStore) -> DataFrame:
     """Line revenue per category name, highest first."""
     c = op.read("categories").select("category_id", F.col("name").alias("category_name"))
-    g = (_lines_with_products(op).join(c, "category_id").groupBy("category_name")
-         .agg(F.sum(line_amount("price", "quantity")).cast(MONEY_SUM).alias("total_revenue")))
+    g = (_sold_products(op).join(c, "category_id").groupBy("category_name")
+         .agg(F.sum("revenue").cast(MONEY_SUM).alias("total_revenue")))
     return g.orderBy(F.col("total_revenue").desc(), "category_name")
 
 
@@ -66,15 +79,14 @@ def monthly_orders_by_status(op: TableStore) -> DataFrame:
     return g.orderBy("order_month", "status")
 
 
-def _origin_lines(op: TableStore) -> DataFrame:
-    o = op.read("origins").select("origin_id", F.col("country_name").alias("country"))
-    return _lines_with_products(op).join(o, "origin_id")
+def _countries(op: TableStore) -> DataFrame:
+    return op.read("origins").select("origin_id", F.col("country_name").alias("country"))
 
 
 def revenue_by_origin_lines(op: TableStore) -> DataFrame:
     """Line revenue per product origin country, highest first."""
-    g = _origin_lines(op).groupBy("country").agg(
-        F.sum(line_amount("price", "quantity")).cast(MONEY_SUM).alias("total_revenue"))
+    g = _sold_products(op).join(_countries(op), "origin_id").groupBy("country").agg(
+        F.sum("revenue").cast(MONEY_SUM).alias("total_revenue"))
     return g.orderBy(F.col("total_revenue").desc(), "country")
 
 
@@ -84,7 +96,7 @@ def _dated_lines(op: TableStore) -> DataFrame:
 
 def quarterly_sales_by_origin_lines(op: TableStore) -> DataFrame:
     """Line revenue per origin country, year and quarter of the order date."""
-    g = (_origin_lines(op).join(_dated_lines(op), "order_id")
+    g = (_lines_with_products(op).join(_countries(op), "origin_id").join(_dated_lines(op), "order_id")
          .groupBy("country", F.year("order_date").alias("sale_year"), F.quarter("order_date").alias("sale_quarter"))
          .agg(F.sum(line_amount("price", "quantity")).cast(MONEY_SUM).alias("total_sales")))
     return g.orderBy("sale_year", "sale_quarter", F.col("total_sales").desc(), "country")
@@ -103,9 +115,8 @@ def quarterly_revenue_by_category(op: TableStore) -> DataFrame:
 def revenue_by_flavor(op: TableStore) -> DataFrame:
     """Units and line revenue per flavor, highest revenue first."""
     f = op.read("flavor_profiles").select("flavor_id", F.col("name").alias("flavor_name"))
-    g = (_lines_with_products(op).join(f, "flavor_id").groupBy("flavor_name")
-         .agg(F.sum("quantity").cast("long").alias("total_quantity"),
-              F.sum(line_amount("price", "quantity")).cast(MONEY_SUM).alias("total_revenue")))
+    g = (_sold_products(op).join(f, "flavor_id").groupBy("flavor_name")
+         .agg(F.sum("units").alias("total_quantity"), F.sum("revenue").cast(MONEY_SUM).alias("total_revenue")))
     return g.orderBy(F.col("total_revenue").desc(), "flavor_name")
 
 
@@ -121,18 +132,12 @@ def stock_value_by_category(op: TableStore) -> DataFrame:
 
 def top_viewed_products(op: TableStore, k: int = 5) -> DataFrame:
     """Product names with the most stored page views (repeats count)."""
-    p = op.read("products").select("product_id", F.col("name").alias("product_name"))
-    g = (op.read("product_views").select("product_id").join(p, "product_id").groupBy("product_name")
-         .agg(F.count(F.lit(1)).alias("total_views")))
-    return top_k(g, "total_views", "product_name", k)
+    return top_k(_rows_per_product_name(op, "product_views", "total_views"), "total_views", "product_name", k)
 
 
 def top_wishlisted_products(op: TableStore, k: int = 5) -> DataFrame:
     """Product names on the most wishlists."""
-    p = op.read("products").select("product_id", F.col("name").alias("product_name"))
-    g = (op.read("wishlist_items").select("product_id").join(p, "product_id").groupBy("product_name")
-         .agg(F.count(F.lit(1)).alias("total_wishlists")))
-    return top_k(g, "total_wishlists", "product_name", k)
+    return top_k(_rows_per_product_name(op, "wishlist_items", "total_wishlists"), "total_wishlists", "product_name", k)
 
 
 def average_rating_by_category(op: TableStore) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from brewlake.plans import reports, tables
+from brewlake.plans import analysis, reports, tables
 from brewlake.plans import state
 from brewlake.plans.operational import batch_report
 from brewlake.plans.operational import load_operational as load_feeds
@@ -313,6 +313,22 @@ def order_total_mismatch(spark, feed_dir):
     return reports.order_total_mismatch(_op(spark, feed_dir))
 
 
+def quarantine_by_rule(spark, feed_dir):
+    return analysis.quarantine_by_rule(_op(spark, feed_dir))
+
+
+def margin_by_product(spark, feed_dir):
+    return analysis.margin_by_product(_op(spark, feed_dir))
+
+
+def products_bought_together(spark, feed_dir):
+    return analysis.products_bought_together(_op(spark, feed_dir))
+
+
+def buyer_retention_by_cohort(spark, feed_dir):
+    return analysis.buyer_retention_by_cohort(_op(spark, feed_dir))
+
+
 def late_arrivals_report(spark, feed_dir):
     return reports.late_arrivals_report(read_feeds(spark, feed_dir, list(reports.EVENT_TIME)))
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -37,9 +37,9 @@ def stage_csv(spark: SparkSession, path: str, feed: str, load_batch: int, first_
 
     The header is skipped and columns are bound by position.  Quoted fields
     may hold commas and line breaks.  An unquoted empty field is NULL while a
-    quoted empty string stays an empty string.  Rows are numbered in file
-    order from ``first_line``; multi-line CSV is not splittable, so each file
-    is read by one task and keeps its order.
+    quoted empty string stays an empty string.  Rows are numbered without gaps
+    from ``first_line`` by file path, then position; multi-line CSV is not
+    splittable, so each file is read by one task and keeps its order.
     """
     text = StructType([StructField(c, StringType(), True) for c in FEED_COLUMNS[feed]])
     raw = (spark.read.schema(text)
@@ -52,9 +52,13 @@ def stage_csv(spark: SparkSession, path: str, feed: str, load_batch: int, first_
            .csv(path))
     # Unquoted empty fields arrive as NULL because nothing matches nullValue
     # and the reader leaves them unset; quoted ones become "".
-    numbered = raw.withColumn("_pos", F.monotonically_increasing_id())
-    return numbered.select(
-        (F.lit(first_line) + F.col("_pos")).cast("long").alias("line_no"),
+    placed = raw.select("*", F.col("_metadata.file_path").alias("_file"), F.monotonically_increasing_id().alias("_id"))
+    numbered = placed.withColumn("_pos", F.row_number().over(Window.partitionBy("_file").orderBy("_id")))
+    earlier = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)  # one row per file
+    starts = placed.groupBy("_file").count().select(
+        "_file", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_before"))
+    return numbered.join(starts, "_file").select(
+        (F.lit(first_line - 1) + F.col("_before") + F.col("_pos")).cast("long").alias("line_no"),
         F.lit(load_batch).cast("int").alias("load_batch"),
         *FEED_COLUMNS[feed],
     )
