@@ -41,10 +41,12 @@ def _unpack(data: pa.Scalar, kind: str) -> np.ndarray:
 
 def _number_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Blocks of documents: numbers of their words in the block's own list, with training counts and marks."""
-    rows, hashes, marks, size, seq = [], [], [], 0, 0
+    rows, hashes, marks, numbers, size, seq = [], [], [], [], 0, 0
 
     def block() -> pa.RecordBatch:
-        distinct, one, number = np.unique(np.concatenate(hashes), return_index=True, return_inverse=True)
+        distinct, one, merged = np.unique(np.concatenate(hashes), return_index=True, return_inverse=True)
+        parts = np.split(merged.astype("<u4"), np.cumsum([len(h) for h in hashes])[:-1])
+        number = np.concatenate([part[n] for part, n in zip(parts, numbers)])
         n_tokens = np.concatenate([n for _, n in rows])
         held = np.concatenate([b.column("held_out").to_numpy(zero_copy_only=False) for b, _ in rows])
         seen = number[~np.repeat(held, n_tokens)]
@@ -53,7 +55,7 @@ def _number_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             "doc_ids": pa.array([[x for b, _ in rows for x in b.column("doc_id").to_pylist()]], pa.list_(pa.int64())),
             "held_out": pa.array([held.tolist()], pa.list_(pa.bool_())),
             "n_tokens": pa.array([n_tokens], pa.list_(pa.int64())), "train_tokens": pa.array([len(seen)], pa.int64()),
-            "numbers": [_pack(number.astype("<u4"))], "marks": [_pack(np.concatenate(marks)[one])],
+            "numbers": [_pack(number)], "marks": [_pack(np.concatenate(marks)[one])],
             "words": [distinct.astype("<u8").tobytes()],
             "counts": [_pack(np.bincount(seen, minlength=len(distinct)).astype("<u4"))]})
 
@@ -61,13 +63,16 @@ def _number_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         words = Words(data, offsets)
         ending = words.spans(np.maximum(words.end - 3, words.start), words.end) % np.uint64(ENDINGS)
         mark = (words.hash % np.uint64(SLOTS) * np.uint64(ENDINGS) + ending).astype("<u4")
-        hashes.append(np.insert(words.hash, words.first[1:], END))
-        marks.append(np.insert(mark, words.first[1:], 0))
-        rows.append((batch, np.diff(words.first) + 1))
+        # Each slice keeps its distinct words, so a block never sorts all its tokens at once, and no texts.
+        distinct, one, number = np.unique(np.insert(words.hash, words.first[1:], END), return_index=True, return_inverse=True)
+        hashes.append(distinct)
+        marks.append(np.insert(mark, words.first[1:], 0)[one])
+        numbers.append(number.astype("<u4"))
+        rows.append((batch.select(["doc_id", "held_out", "part"]), np.diff(words.first) + 1))
         size += len(data)
         if size >= BLOCK_BYTES:
             yield block()
-            rows, hashes, marks, size, seq = [], [], [], 0, seq + 1
+            rows, hashes, marks, numbers, size, seq = [], [], [], [], 0, seq + 1
     if rows:
         yield block()
 
