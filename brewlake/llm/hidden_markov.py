@@ -28,7 +28,7 @@ SLOTS, ENDINGS = 4096, 1024
 CLASSES = 1 + SLOTS + ENDINGS
 RARE = 0
 BLOCK_BYTES = 32 << 20
-GROUP_TOKENS = 400_000
+GROUP_TOKENS = 100_000
 
 
 def _pack(values: np.ndarray) -> bytes:
