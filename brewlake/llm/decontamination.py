@@ -1,13 +1,10 @@
 """Passages of benchmark items inside documents.
 
-Each item has a SimHash fingerprint of its words.  Windows with as many words as
-an item slide over the documents and get fingerprints in the same way.  With
-fingerprints cut into one block more than the allowed number of different bits,
-two that are near enough agree in at least one block, so block tables find all
-of them.  What they find is verified on the exact five-word shingles.
-
-Windows without any shingle of the benchmark can't pass the verification, so
-fingerprints are made only where a document shares one.
+An item is in a document where one window of the item's length holds enough of
+its five-word shingles.  Such a window can't miss all of a few shingles that
+weigh more than the part that may be missing.  So each item is looked up by its
+rarest shingles of that weight, and every window of the documents found is then
+compared with the item.
 """
 
 from __future__ import annotations
@@ -23,17 +20,7 @@ from pyspark.sql import functions as F
 from brewlake.llm.words import PUNCTUATION_GAPS, Words, slices, text_buffer
 
 SHINGLE = 5
-
-
-def bit_sums(hashes: np.ndarray) -> np.ndarray:
-    """Running sums, for each of 64 bits, of +1 for a set and -1 for an unset bit."""
-    bits = np.unpackbits(hashes.astype("<u8").view(np.uint8).reshape(-1, 8), axis=1).astype(np.int32)
-    return np.concatenate([np.zeros((1, 64), np.int32), np.cumsum(2 * bits - 1, axis=0, dtype=np.int32)])
-
-
-def fingerprints(sums: np.ndarray, start: np.ndarray, length: int) -> np.ndarray:
-    """SimHash of the ``length`` words from each ``start`` on."""
-    return np.packbits(sums[start + length] - sums[start] > 0, axis=1).view("<u8").reshape(-1)
+PLACES_AT_ONCE = 1 << 20
 
 
 def _expand(low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -44,57 +31,42 @@ def _expand(low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 class BenchmarkIndex:
-    """Items with at least five words: fingerprints in block tables, and their shingles with weights.
+    """Items with at least five words: their distinct shingles with weights, and the items to look up by each shingle.
 
-    A shingle weighs as much as it has bytes, so that a passage counts by its text.
+    A shingle weighs as much as it has bytes, so that a passage counts by its text.  ``known`` has the hashes of all
+    shingles; elsewhere a shingle is its place in there.
     """
 
-    def __init__(self, ids: list, texts: pa.Array, radius: int):
+    def __init__(self, ids: list, texts: pa.Array, threshold: float):
         data, offsets = text_buffer(texts)
         words = Words(data, offsets, gaps=PUNCTUATION_GAPS)
         count = np.diff(words.first)
         keep = np.flatnonzero(count >= SHINGLE)
         self.ids, self.length = [ids[i] for i in keep.tolist()], count[keep]
-        sums = bit_sums(words.hash)
-        self.fingerprint = np.zeros(len(keep), np.uint64)
-        self.shingles, self.weights = [], []
-        for k, (a, n) in enumerate(zip(words.first[keep].tolist(), self.length.tolist())):
-            self.fingerprint[k] = fingerprints(sums, np.array([a]), n)[0]
-            own = shingles_at(words, np.arange(a, a + n - SHINGLE + 1))
-            distinct, one = np.unique(own, return_index=True)
-            self.shingles.append(distinct)
-            self.weights.append((words.end[a + one + SHINGLE - 1] - words.start[a + one]).astype(float))
-        self.known = np.unique(np.concatenate(self.shingles)) if self.shingles else np.zeros(0, np.uint64)
+        at, item = _expand(words.first[keep], words.first[keep + 1] - SHINGLE + 1)
+        self.known, shingle = np.unique(shingles_at(words, at), return_inverse=True)
+        distinct, one = np.unique(item * max(len(self.known), 1) + shingle, return_index=True)
+        item, self.shingle = item[one], shingle[one]
+        self.weight = words.end[at[one] + SHINGLE - 1] - words.start[at[one]]
+        self.first = np.searchsorted(item, np.arange(len(keep) + 1))
+        self.total = np.bincount(item, self.weight, len(keep)).astype(np.int64)
         self.seen = np.zeros(1 << 16, bool)
         self.seen[self.known >> np.uint64(48)] = True
-        self.radius, self.edges = radius, np.linspace(0, 64, radius + 2).astype(int)
-        keys = self._keys(self.fingerprint, self.length)
-        order = np.argsort(keys, axis=None, kind="stable")
-        self.keys, self.item = keys.reshape(-1)[order], order // (radius + 1)
-
-    def _keys(self, fingerprint: np.ndarray, length: np.ndarray) -> np.ndarray:
-        """One key per fingerprint and block, from the block's place and bits and the number of words."""
-        out = np.empty((len(fingerprint), self.radius + 1), np.uint64)
-        for b, (low, high) in enumerate(zip(self.edges, self.edges[1:])):
-            bits = (fingerprint >> np.uint64(low)) & np.uint64((1 << int(high - low)) - 1)
-            out[:, b] = (length.astype(np.uint64) * np.uint64(64) + np.uint64(b)) << np.uint64(32) | bits
-        return out
 
-    def near(self, fingerprint: np.ndarray, length: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """All pairs of a window and an item of equal length whose fingerprints differ in at most ``radius`` bits."""
-        keys = self._keys(fingerprint, length)
-        at, owner = _expand(np.searchsorted(self.keys, keys.reshape(-1), "left"),
-                            np.searchsorted(self.keys, keys.reshape(-1), "right"))
-        pairs = np.unique(owner // (self.radius + 1) * max(len(self.ids), 1) + self.item[at])
-        window, item = np.divmod(pairs, max(len(self.ids), 1))
-        close = np.bitwise_count(fingerprint[window] ^ self.fingerprint[item]) <= self.radius
-        return window[close], item[close]
-
-    def hits(self, hashes: np.ndarray) -> np.ndarray:
-        """Which of the shingle hashes belong to some item."""
+        order = np.lexsort((self.shingle, np.bincount(self.shingle, minlength=1)[self.shingle], item))
+        before = np.cumsum(self.weight[order]) - self.weight[order]
+        before -= before[self.first[:-1]][item] if len(item) else 0
+        needed = order[before <= (1 - threshold) * self.total[item] + 1e-6]
+        needed = needed[np.argsort(self.shingle[needed], kind="stable")]
+        self.items = item[needed]
+        self.items_first = np.searchsorted(self.shingle[needed], np.arange(len(self.known) + 1))
+
+    def hits(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places of the shingle hashes that belong to some item, and which shingles they are."""
         found = np.flatnonzero(self.seen[hashes >> np.uint64(48)])
         at = np.minimum(np.searchsorted(self.known, hashes[found]), len(self.known) - 1)
-        return found[self.known[at] == hashes[found]]
+        same = self.known[at] == hashes[found]
+        return found[same], at[same]
 
 
 def shingles_at(words: Words, start: np.ndarray) -> np.ndarray:
@@ -110,42 +82,61 @@ def _combined(hashes: list[np.ndarray]) -> np.ndarray:
     return out
 
 
+def _best_windows(owner: np.ndarray, place: np.ndarray, again: np.ndarray, weight: np.ndarray, first: np.ndarray,
+                  room: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per owner, the most weight of distinct shingles in one window, and the first window with it.
+
+    ``place``: where a shingle starts; ``again``: where the same one started before, or -1; ``first``: the document's
+    first word; ``room``: how many words after the window's first one a shingle may start.
+    """
+    # A shingle counts for the windows that start after its copy before and reach it.
+    low = np.maximum(np.maximum(place - room, first), again + 1)
+    owner, start, change = np.tile(owner, 2), np.concatenate([low, place + 1]), np.concatenate([weight, -weight])
+    order = np.lexsort((start, owner))
+    owner, start, held = owner[order], start[order], np.cumsum(change[order])
+    last = np.append((np.diff(owner) != 0) | (np.diff(start) != 0), True)
+    owner, start, held = owner[last], start[last], held[last]
+    order = np.lexsort((start, -held, owner))
+    top = order[np.insert(np.diff(owner[order]) != 0, 0, True)]
+    return owner[top], held[top], start[top]
+
+
 def find_passages(words: Words, index: BenchmarkIndex, threshold: float) -> list[tuple[int, int, float, int]]:
     """(document, item, similarity, first word) of each item found in each document, at its most similar window."""
-    n = len(words) - SHINGLE + 1
-    if n <= 0 or not len(index.known):
-        return []
-    own = _combined([words.hash[i:i + n] for i in range(SHINGLE)])
+    n, known, out = len(words) - SHINGLE + 1, len(index.known), []
+    if n <= 0 or not known:
+        return out
+    place, shingle = index.hits(_combined([words.hash[i:i + n] for i in range(SHINGLE)]))
     doc = words.doc()
-    hits = index.hits(own)
-    hits = hits[doc[hits] == doc[hits + SHINGLE - 1]]
-    lengths, best = np.unique(index.length), {}
-    longest = int(lengths[-1])
-    apart = np.flatnonzero((np.diff(hits) > longest) | (np.diff(doc[hits]) > 0)) + 1
-    for group in np.split(hits, apart) if len(hits) else ():
-        d = int(doc[group[0]])
-        low = max(int(words.first[d]), int(group[0]) - longest)
-        high = min(int(words.first[d + 1]), int(group[-1]) + longest)
-        sums = bit_sums(words.hash[low:high])
-        prints, starts, sizes = [], [], []
-        for size in lengths.tolist():
-            start = np.unique(group[:, None] - np.arange(size - SHINGLE + 1)) - low
-            start = start[(start >= 0) & (start + size <= high - low)]
-            prints.append(fingerprints(sums, start, size))
-            starts.append(start + low)
-            sizes.append(np.full(len(start), size))
-        starts, sizes = np.concatenate(starts), np.concatenate(sizes)
-        for w, item in zip(*map(np.ndarray.tolist, index.near(np.concatenate(prints), sizes))):
-            inside = own[starts[w]:starts[w] + sizes[w] - SHINGLE + 1]
-            weights = index.weights[item]
-            similarity = float(weights[np.isin(index.shingles[item], inside)].sum() / weights.sum())
-            if similarity >= threshold and similarity > best.get((d, item), (0.0, 0))[0]:
-                best[d, item] = similarity, int(starts[w] - words.first[d])
-    return [(d, item, *found) for (d, item), found in best.items()]
-
-
-def contaminated(documents: DataFrame, benchmark: DataFrame, threshold: float = 0.8, radius: int = 10,
-                 items_at_once: int = 20_000) -> DataFrame:
+    inside = doc[place] == doc[place + SHINGLE - 1]
+    place, shingle = place[inside], shingle[inside]
+    key = doc[place] * known + shingle
+    order = np.argsort(key, kind="stable")
+    place, key = place[order], key[order]
+
+    distinct = np.unique(key)
+    at, owner = _expand(index.items_first[distinct % known], index.items_first[distinct % known + 1])
+    docs, items = np.divmod(np.unique(distinct[owner] // known * len(index.ids) + index.items[at]), len(index.ids))
+    if not len(items):
+        return out
+    size = np.cumsum(index.first[items + 1] - index.first[items])
+    for part in np.split(np.arange(len(items)), np.flatnonzero(np.diff(size // PLACES_AT_ONCE)) + 1):
+        at, pair = _expand(index.first[items[part]], index.first[items[part] + 1])
+        wanted = docs[part][pair] * known + index.shingle[at]
+        where, one = _expand(np.searchsorted(key, wanted, "left"), np.searchsorted(key, wanted, "right"))
+        again = np.where(np.diff(one, prepend=-1) == 0, place[where - 1], -1)
+        pair = part[pair[one]]
+        pair, held, start = _best_windows(pair, place[where], again, index.weight[at[one]], words.first[docs[pair]],
+                                          index.length[items[pair]] - SHINGLE)
+        similarity = held / index.total[items[pair]]
+        good = similarity >= threshold
+        pair, start = pair[good], start[good]
+        out += zip(docs[pair].tolist(), items[pair].tolist(), similarity[good].tolist(),
+                   (start - words.first[docs[pair]]).tolist())
+    return out
+
+
+def contaminated(documents: DataFrame, benchmark: DataFrame, threshold: float = 0.8, items_at_once: int = 20_000) -> DataFrame:
     """One row per document and benchmark item that it holds: doc_id, item_id, similarity, first_word.
 
     The similarity is the share of the item's five-word shingles, weighted by their bytes, that lie in one window of
@@ -159,7 +150,7 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, threshold: float =
     def search(block: int) -> DataFrame:
         items = (benchmark.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
                  .select("item_id", "text").toArrow())
-        index = BenchmarkIndex(items["item_id"].to_pylist(), items["text"].combine_chunks(), radius)
+        index = BenchmarkIndex(items["item_id"].to_pylist(), items["text"].combine_chunks(), threshold)
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for rows, data, offsets in slices(batches):

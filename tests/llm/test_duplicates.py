@@ -67,3 +67,38 @@ def test_benchmark_passages_are_found_in_any_case_and_with_an_edit(spark):
          (6, " ".join(item.split()[:20]) + " " + other)], "doc_id bigint, text string")
     assert {(r.doc_id, r.item_id) for r in contaminated(docs, benchmark).collect()} == {(1, 1), (4, 1)}
     assert contaminated(docs.limit(0), benchmark).count() == contaminated(docs, benchmark.limit(0)).count() == 0
+
+
+def most_similar_window(item, text, size=5):
+    """The largest share of the item's shingles in one window, and that window's first word."""
+    item, text = item.split(), text.split()
+    if not set(item) & set(text):
+        return 0.0, 0
+    weight = {tuple(item[i:i + size]): len(" ".join(item[i:i + size])) for i in range(len(item) - size + 1)}
+    best = (0.0, 0)
+    for a in range(max(len(text) - len(item), 0) + 1):
+        window = text[a:a + len(item)]
+        inside = {tuple(window[i:i + size]) for i in range(len(window) - size + 1)}
+        best = max(best, (sum(w for s, w in weight.items() if s in inside) / sum(weight.values()), -a))
+    return best[0], -best[1]
+
+
+def test_cut_benchmark_items_equal_brute_force(spark):
+    """Made-up items that lost words at one end stand between other words; some items share most of their text."""
+    rng = random.Random(5)
+    words = lambda n: [f"w{rng.randrange(3000)}" for _ in range(n)]
+    opening = words(20)
+    items = [(opening if i % 3 == 0 else []) + words(rng.randint(8, 60)) for i in range(60)]
+    items.append(["same"] * 12 + words(12))
+    texts = []
+    for item in items:
+        for share in (0.0, 0.1, 0.15, 0.2, 0.3):
+            cut = round(share * len(item))
+            texts.append(words(70) + (item[cut:] if rng.random() < 0.5 else item[:len(item) - cut]) + words(70))
+    items, texts = ([" ".join(w) for w in group] for group in (items, texts))
+    expected = {(d, i): best for d, text in enumerate(texts) for i, item in enumerate(items)
+                if (best := most_similar_window(item, text))[0] >= 0.8}
+    found = contaminated(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"),
+                         spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string")).collect()
+    assert {(r.doc_id, r.item_id): (r.similarity, r.first_word) for r in found} == expected
+    assert len(expected) > 150
