@@ -140,8 +140,8 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, threshold: float =
     """One row per document and benchmark item that it holds: doc_id, item_id, similarity, first_word.
 
     The similarity is the share of the item's five-word shingles, weighted by their bytes, that lie in one window of
-    the item's length; case and ASCII punctuation don't count.  Items with under five words, and null or empty texts,
-    match nothing.  A larger benchmark is searched in blocks of about ``items_at_once`` items, so tasks hold a bounded
+    the item's length, or in the whole of a shorter document; case and ASCII punctuation don't count.  Items with under
+    five words, and null or empty texts, match nothing.  A larger benchmark is searched in blocks of about ``items_at_once`` items, so tasks hold a bounded
     part of it.  Rows that repeat a ``doc_id`` are searched one by one.
     """
     id_type = benchmark.schema["item_id"].dataType.simpleString()

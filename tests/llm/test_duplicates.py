@@ -102,3 +102,12 @@ def test_cut_benchmark_items_equal_brute_force(spark):
                          spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string")).collect()
     assert {(r.doc_id, r.item_id): (r.similarity, r.first_word) for r in found} == expected
     assert len(expected) > 150
+
+
+def test_documents_shorter_than_the_item_are_compared_whole(spark):
+    item = [f"word{i}" for i in range(40)]
+    texts = [item[:-1], item[1:], item[:20] + item[21:], item[:20]]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id bigint, text string")
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id bigint, text string")
+    found = {r.doc_id: (r.similarity, r.first_word) for r in contaminated(docs, benchmark).collect()}
+    assert found == {i: most_similar_window(" ".join(item), " ".join(texts[i])) for i in range(3)}
