@@ -6,7 +6,8 @@ wanted length, the one with the least hash is its anchor.  Neighbouring windows
 with one anchor form a region, and equal windows have equal anchors.  So regions
 are grouped by anchor: where all regions of a group are equal, all or none of
 their windows repeat.  The others go, one of each, into suffix arrays, in which
-the neighbours of a window show its matches before and after it.
+the neighbours of a window show its matches before and after it.  Groups too
+large for one array have their windows counted by hash instead.
 """
 
 from __future__ import annotations
@@ -99,26 +100,32 @@ def _find_regions(length: int):
 
 
 def _fetch_text(length: int):
-    """The text of each wanted region; of a group with many regions, once for each part its windows belong to."""
+    """The text of each wanted region."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for text, key, doc_id, wanted in zip(*(batch.column(c) for c in ("text", "key", "doc_id", "wanted"))):
-                data, out = text.as_buffer().to_pybytes(), []
-                for w in wanted.as_py():
-                    piece, parts = data[w["start"]:w["start"] + w["windows"] - 1 + length], [0]
-                    if w["parts"] > 1:
-                        parts = np.unique(_part(np.frombuffer(piece, np.uint8), length, w["parts"])).tolist()
-                    out += [w | {"part": p, "text": piece} for p in parts]
-                columns = {c: [x[c] for x in out] for c in ("anchor", "part", "parts", "start", "text")}
+                data = text.as_buffer().to_pybytes()
+                out = [w | {"text": data[w["start"]:w["start"] + w["windows"] - 1 + length]} for w in wanted.as_py()]
+                columns = {c: [x[c] for x in out] for c in ("anchor", "start", "text")}
                 yield pa.RecordBatch.from_pydict(columns | {"doc_id": [doc_id.as_py()] * len(out),
                                                             "key": [key.as_py()] * len(out)})
 
     return run
 
 
-def _part(text: np.ndarray, length: int, parts: int) -> np.ndarray:
-    return (Spans(text).every(length) % np.uint64(parts)).astype(np.int64)
+def _windows(size: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Of joined texts with these sizes, all windows inside one text: the text's number and the window's start."""
+    begin, count = np.cumsum(size) - size, size - length + 1
+    owner = np.repeat(np.arange(len(size)), count)
+    return owner, np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count) + begin[owner]
+
+
+def _runs(owner: np.ndarray, window: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the first and last window of each run of neighbours with one owner."""
+    new = np.ones(len(window), bool)
+    new[1:] = (np.diff(window) != 1) | (np.diff(owner) != 0)
+    return np.flatnonzero(new), np.flatnonzero(np.roll(new, -1))
 
 
 def _match_regions(length: int, only_later: bool):
@@ -127,22 +134,13 @@ def _match_regions(length: int, only_later: bool):
     def match(rows: list[tuple]) -> pa.RecordBatch:
         text = np.frombuffer(b"".join(r[-1] for r in rows), np.uint8)
         size = np.fromiter((len(r[-1]) for r in rows), np.int64, len(rows))
-        begin, count = np.cumsum(size) - size, size - length + 1
-        owner = np.repeat(np.arange(len(rows)), count)
-        window = np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count) + begin[owner]
-        split = np.fromiter((r[2] > 1 for r in rows), bool, len(rows))
-        if split.any():
-            own = np.concatenate([_part(np.frombuffer(r[-1], np.uint8), length, r[2]) == r[1] for r in rows])
-            owner, window = owner[own], window[own]
+        owner, window = _windows(size, length)
         again = repeated_windows(text, window, length, only_later)
         owner, window = owner[again], window[again]
-        new = np.ones(len(window), bool)
-        new[1:] = (np.diff(window) != 1) | (np.diff(owner) != 0)
-        first = np.flatnonzero(new)
-        last = np.append(first[1:], len(window)) - 1
-        base = np.fromiter((r[3] for r in rows), np.int64, len(rows)) - begin
+        first, last = _runs(owner, window)
+        base = np.fromiter((r[1] for r in rows), np.int64, len(rows)) - (np.cumsum(size) - size)
         return pa.RecordBatch.from_arrays(
-            [pa.array([rows[i][4] for i in owner[first].tolist()], pa.int64()),
+            [pa.array([rows[i][2] for i in owner[first].tolist()], pa.int64()),
              pa.array(window[first] + base[owner[first]]), pa.array(window[last] + base[owner[first]] + length)],
             ["key", "start", "end"])
 
@@ -150,8 +148,8 @@ def _match_regions(length: int, only_later: bool):
         rows: list[tuple] = []
         held = 0
         for batch in batches:
-            for row in zip(*(batch.column(c).to_pylist() for c in ("anchor", "part", "parts", "start", "key", "text"))):
-                if held >= ARRAY_BYTES and row[:2] != rows[-1][:2]:
+            for row in zip(*(batch.column(c).to_pylist() for c in ("anchor", "start", "key", "text"))):
+                if held >= ARRAY_BYTES and row[0] != rows[-1][0]:
                     yield match(rows)
                     rows, held = [], 0
                 rows.append(row)
@@ -162,6 +160,33 @@ def _match_regions(length: int, only_later: bool):
     return run
 
 
+def _count_windows(texts: DataFrame, length: int, only_later: bool) -> DataFrame:
+    """Repeated stretches of regions in groups of any size; no task holds a group."""
+
+    def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, data, offsets in slices(batches):
+            owner, window = _windows(np.diff(offsets), length)
+            start = rows.column("start").to_numpy()[owner] + window - offsets[owner]
+            yield pa.RecordBatch.from_arrays(
+                [*(rows.column(c).take(pa.array(owner)) for c in ("anchor", "doc_id", "key")), pa.array(start),
+                 pa.array(Spans(data).every(length)[window].astype(np.int64))], ["anchor", "doc_id", "key", "start", "hash"])
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            key, start = (batch.column(c).to_numpy() for c in ("key", "start"))
+            first, last = _runs(key, start)
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (key[first], start[first], start[last] + length)],
+                                             ["key", "start", "end"])
+
+    windows = texts.mapInArrow(hashes, "anchor bigint, doc_id bigint, key bigint, start bigint, hash bigint")
+    place = F.struct("doc_id", "key", "start")
+    repeated = (windows.groupBy("anchor", "hash").agg(F.count("*").alias("n"), F.min(place).alias("first"))
+                .filter("n > 1").drop("n"))
+    copies = windows.join(repeated, ["anchor", "hash"])
+    return ((copies.filter(place > F.col("first")) if only_later else copies).select("key", "start")
+            .repartition("key").sortWithinPartitions("key", "start").mapInArrow(join, "key bigint, start bigint, end bigint"))
+
+
 def repeated_spans(documents: DataFrame, length: int, keep_first: bool) -> DataFrame:
     """``key``, ``start``, ``end`` (bytes) of text covered by repeated strings; ``documents``: doc_id, text, key."""
     group = Window.partitionBy("anchor")
@@ -171,21 +196,27 @@ def repeated_spans(documents: DataFrame, length: int, keep_first: bool) -> DataF
                                                     "start bigint, windows bigint")
         .withColumns({"before": F.lag("region").over(in_order), "after": F.lead("region").over(in_order)})
         .filter("before is not null or after is not null")
-        .withColumns({"n": F.count("*").over(group), "mixed": F.min("region").over(group) != F.max("region").over(group),
+        .withColumns({"regions": F.sum(F.when(F.col("before").eqNullSafe(F.col("region")), 0).otherwise(1)).over(group),
+                      "mixed": F.min("region").over(group) != F.max("region").over(group),
                       "later": F.coalesce(F.col("before") == F.col("region"), F.lit(False)),
                       "earlier": F.coalesce(F.col("after") == F.col("region"), F.lit(False))})
         .drop("before", "after", "region"), "regions")
     whole = (found.filter("later" if keep_first else "later or earlier")
              .select("key", "start", (F.col("start") + F.col("windows") - 1 + length).alias("end")))
-    wanted = (found.filter("mixed and not later")
-              .groupBy("key").agg(F.collect_list(F.struct(
-                  "anchor", "start", "windows", F.ceil(F.col("n") / GROUP_REGIONS).alias("parts"))).alias("wanted")))
-    texts = (documents.join(wanted, "key").dropDuplicates(["key"]).select("doc_id", "key", "text", "wanted")
-             .mapInArrow(_fetch_text(length), "anchor bigint, part bigint, parts bigint, start bigint, text binary, "
-                                              "doc_id bigint, key bigint"))
-    matched = (texts.repartition("anchor", "part").sortWithinPartitions("anchor", "part", "doc_id", "key", "start")
+
+    def texts(groups: str) -> DataFrame:
+        wanted = (found.filter("mixed and not later").filter(groups)
+                  .groupBy("key").agg(F.collect_list(F.struct("anchor", "start", "windows")).alias("wanted")))
+        return (documents.join(wanted, "key").dropDuplicates(["key"]).select("doc_id", "key", "text", "wanted")
+                .mapInArrow(_fetch_text(length), "anchor bigint, start bigint, text binary, doc_id bigint, key bigint"))
+
+    small, large = f"regions <= {GROUP_REGIONS}", f"regions > {GROUP_REGIONS}"
+    matched = (texts(small).repartition("anchor").sortWithinPartitions("anchor", "doc_id", "key", "start")
                .mapInArrow(_match_regions(length, keep_first), "key bigint, start bigint, end bigint"))
-    return whole.unionAll(matched)
+    spans = whole.unionAll(matched)
+    if found.filter(large).isEmpty():
+        return spans
+    return spans.unionAll(_count_windows(stored(texts(large), "large-groups"), length, keep_first))
 
 
 def cut_repeats(documents: DataFrame, length: int = 200, keep_first: bool = True) -> DataFrame:

@@ -3,6 +3,7 @@
 import random
 import re
 
+from brewlake.llm import repeats
 from brewlake.llm.decontamination import contaminated
 from brewlake.llm.jaccard_join import near_duplicates
 from brewlake.llm.repeats import cut_repeats
@@ -41,21 +42,44 @@ def test_groups_equal_brute_force(spark, odd_documents):
     assert [r.component_id for r in alone] == [None]
 
 
+def removed_bytes(docs, length, keep_first):
+    data = [(r.text or "").encode() for r in docs]
+    places: dict = {}
+    for d, b in enumerate(data):
+        for i in range(len(b) - length + 1):
+            places.setdefault(b[i:i + length], []).append((d, i))
+    gone = [bytearray(len(b)) for b in data]
+    for found in places.values():
+        for d, i in found[1:] if keep_first else found if len(found) > 1 else ():
+            gone[d][i:i + length] = b"\1" * length
+    return {(r.doc_id, sum(g)) for r, g in zip(docs, gone)}
+
+
 def test_repeats_equal_brute_force(spark, odd_documents):
-    length = 40
     for keep_first in (False, True):
         docs = odd_documents.dropDuplicates(["doc_id"]).orderBy("doc_id").collect()
-        data = [(r.text or "").encode() for r in docs]
-        places: dict = {}
-        for d, b in enumerate(data):
-            for i in range(len(b) - length + 1):
-                places.setdefault(b[i:i + length], []).append((d, i))
-        gone = [bytearray(len(b)) for b in data]
-        for found in places.values():
-            for d, i in found[1:] if keep_first else found if len(found) > 1 else ():
-                gone[d][i:i + length] = b"\1" * length
-        cut = cut_repeats(odd_documents.dropDuplicates(["doc_id"]), length, keep_first)
-        assert {(r.document.doc_id, r.n_removed) for r in cut.collect()} == {(r.doc_id, sum(g)) for r, g in zip(docs, gone)}
+        cut = cut_repeats(odd_documents.dropDuplicates(["doc_id"]), 40, keep_first)
+        assert {(r.document.doc_id, r.n_removed) for r in cut.collect()} == removed_bytes(docs, 40, keep_first)
+
+
+def test_no_array_holds_a_large_group(spark, monkeypatch):
+    """Made-up texts hold one passage between different words, some of which a few texts share."""
+    monkeypatch.setattr(repeats, "GROUP_REGIONS", 10)
+    monkeypatch.setattr(repeats, "ARRAY_BYTES", 1)
+    in_array = repeats.repeated_windows
+
+    def bounded(text, *args):
+        assert len(text) <= 10 * 2 * 100
+        return in_array(text, *args)
+
+    monkeypatch.setattr(repeats, "repeated_windows", bounded)
+    rng = random.Random(4)
+    words = lambda n: " ".join(f"w{rng.randrange(9000)}" for _ in range(n))
+    passage, ends = words(22), [words(12) for _ in range(40)]
+    docs = spark.createDataFrame([(i, f"{words(12)} {passage} {ends[i % 40]}") for i in range(60)], "doc_id bigint, text string")
+    for keep_first in (False, True):
+        cut = cut_repeats(docs, 100, keep_first).collect()
+        assert {(r.document.doc_id, r.n_removed) for r in cut} == removed_bytes(docs.orderBy("doc_id").collect(), 100, keep_first)
 
 
 def test_benchmark_passages_are_found_in_any_case_and_with_an_edit(spark):
