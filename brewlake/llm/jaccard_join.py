@@ -193,8 +193,8 @@ def _apart(percent: int):
         at_width = {}  # sketches by width, with those of the next larger one folded
         for w in np.unique(np.concatenate([width, width // 2])).tolist():
             at_width[w] = np.zeros((len(raw), w), np.uint8)
-            for i in np.flatnonzero((width == w) | (width == 2 * w)).tolist():
-                at_width[w][i] = raw[i] if width[i] == w else _fold(raw[i])
+            for row in np.flatnonzero((width == w) | (width == 2 * w)).tolist():
+                at_width[w][row] = raw[row] if width[row] == w else _fold(raw[row])
         found = []
         for x in left.tolist():
             y = right[right > x] if i == j else right

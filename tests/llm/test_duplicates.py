@@ -3,9 +3,12 @@
 import random
 import re
 
-from brewlake.llm import repeats
+import numpy as np
+import pyarrow as pa
+
+from brewlake.llm import jaccard_join, repeats
 from brewlake.llm.decontamination import contaminated
-from brewlake.llm.jaccard_join import near_duplicates
+from brewlake.llm.jaccard_join import _apart, near_duplicates, parity_sketch
 from brewlake.llm.repeats import cut_repeats
 
 
@@ -135,3 +138,35 @@ def test_documents_shorter_than_the_item_are_compared_whole(spark):
     benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id bigint, text string")
     found = {r.doc_id: (r.similarity, r.first_word) for r in contaminated(docs, benchmark).collect()}
     assert found == {i: most_similar_window(" ".join(item), " ".join(texts[i])) for i in range(3)}
+
+
+def sketched_sets(n, wide):
+    """A batch of ``n`` equal sets, each its own component, in two chunks; the set at ``wide`` has a wider sketch."""
+    sizes = [65 if i == wide else 60 for i in range(n)]
+    shingle = np.arange(65, dtype=np.uint64)
+    return pa.RecordBatch.from_pydict({
+        "token": [7] * n, "i": [0] * n, "j": [1] * n, "chunk": [i % 2 for i in range(n)], "rep": list(range(n)),
+        "rank": [(size << 4) + 1 for size in sizes], "component": list(range(n)),
+        "sketch": [parity_sketch(shingle[:size]) for size in sizes]})
+
+
+def test_every_pair_of_two_chunks_is_compared_once():
+    n = 8
+    for wide in range(n):
+        found = [r for batch in _apart(80)(iter([sketched_sets(n, wide)])) for r in batch.to_pylist()]
+        assert {(r["a"], r["b"]): r["shared"] for r in found} == {
+            (a, b): 1 for a in range(n) for b in range(a + 1, n) if a % 2 != b % 2}
+
+
+def test_long_lists_of_different_sets_equal_brute_force(spark, monkeypatch):
+    """Made-up texts that all share a passage, so that its shingles have lists of several chunks."""
+    monkeypatch.setattr(jaccard_join, "CHUNK", 8)
+    rng = random.Random(3)
+    shared = [f"shared{i}" for i in range(30)]
+    rows = []
+    for i in range(60):
+        if i % 3 == 0:
+            own = [f"w{rng.randrange(9000)}" for _ in range(rng.randint(20, 60))]
+        rows.append((i, " ".join(shared + own + [f"end{i}"])))
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    assert set(near_duplicates(docs, 4, 85).collect()) == groups(docs.collect(), 4, 85)
