@@ -191,10 +191,13 @@ def repeated_spans(documents: DataFrame, length: int, keep_first: bool) -> DataF
     """``key``, ``start``, ``end`` (bytes) of text covered by repeated strings; ``documents``: doc_id, text, key."""
     group = Window.partitionBy("anchor")
     in_order = group.orderBy("region", "doc_id", "key", "start")
+    places = documents.mapInArrow(_find_regions(length), "anchor bigint, region bigint, doc_id bigint, key bigint, "
+                                                         "start bigint, windows bigint")
+    if keep_first:  # rows that repeat a whole document are no later copies of it
+        place = F.struct("region", "key", "start")
+        places = places.withColumn("same", F.lag(place).over(in_order).eqNullSafe(place)).filter("not same").drop("same")
     found = stored(
-        documents.mapInArrow(_find_regions(length), "anchor bigint, region bigint, doc_id bigint, key bigint, "
-                                                    "start bigint, windows bigint")
-        .withColumns({"before": F.lag("region").over(in_order), "after": F.lead("region").over(in_order)})
+        places.withColumns({"before": F.lag("region").over(in_order), "after": F.lead("region").over(in_order)})
         .filter("before is not null or after is not null")
         .withColumns({"regions": F.sum(F.when(F.col("before").eqNullSafe(F.col("region")), 0).otherwise(1)).over(group),
                       "mixed": F.min("region").over(group) != F.max("region").over(group),

@@ -65,6 +65,13 @@ def test_repeats_equal_brute_force(spark, odd_documents):
         assert {(r.document.doc_id, r.n_removed) for r in cut.collect()} == removed_bytes(docs, 40, keep_first)
 
 
+def test_a_repeated_row_keeps_its_text(spark):
+    text = " ".join(f"word{i}" for i in range(60))
+    docs = spark.createDataFrame([(1, text), (1, text), (2, text)], "doc_id bigint, text string")
+    for keep_first, kept in ((True, ["", text, text]), (False, ["", "", ""])):
+        assert sorted(r.kept_text for r in cut_repeats(docs, 100, keep_first).collect()) == kept
+
+
 def test_no_array_holds_a_large_group(spark, monkeypatch):
     """Made-up texts hold one passage between different words, some of which a few texts share."""
     monkeypatch.setattr(repeats, "GROUP_REGIONS", 10)
