@@ -118,7 +118,8 @@ def _comparable(percent: int) -> Column:
     return 100 * F.least(_size("rank_a"), _size("rank_b")) >= percent * F.greatest(_size("rank_a"), _size("rank_b"))
 
 
-def _may_link(a: bytes, b: bytes, sizes: int, percent: int) -> bool:
+def may_link(a: bytes, b: bytes, sizes: int, percent: int) -> bool:
+    """Whether two parity sketches allow the similarity of sets with ``sizes`` shingles together."""
     x, y = (np.frombuffer(s, np.uint8) for s in (a, b))
     while len(x) != len(y):
         x, y = (_fold(x), y) if len(x) > len(y) else (x, _fold(y))
@@ -131,7 +132,7 @@ def _linked(documents: DataFrame, pairs: DataFrame, sketches: DataFrame, k: int,
     def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             columns = (batch.column(c).to_pylist() for c in ("sketch_a", "sketch_b", "sizes"))
-            keep = [_may_link(x, y, n, percent) for x, y, n in zip(*columns)]
+            keep = [may_link(x, y, n, percent) for x, y, n in zip(*columns)]
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

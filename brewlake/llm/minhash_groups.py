@@ -15,6 +15,7 @@ are compared with one another.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brewlake.llm.components import connected_components
+from brewlake.llm.jaccard_join import may_link, parity_sketch
 from brewlake.llm.storage import stored
 from brewlake.llm.words import Words, mix, shingles, slices
 
@@ -88,8 +90,9 @@ def _features(k: int):
             small = np.ascontiguousarray(signature.astype(np.uint8))
             yield pa.RecordBatch.from_arrays(
                 [rows.column("doc_id"), pa.array(size), pa.array(total(mix(h))), pa.array(total(mix(h ^ _STEP))), keys,
-                 pa.array([s.tobytes() for s in small], pa.binary())],
-                ["doc_id", "n_shingles", "f1", "f2", "bands", "signature"])
+                 pa.array([s.tobytes() for s in small], pa.binary()),
+                 pa.array([parity_sketch(h[a:b]) for a, b in zip(first, first[1:])], pa.binary())],
+                ["doc_id", "n_shingles", "f1", "f2", "bands", "signature", "sketch"])
 
     return run
 
@@ -110,12 +113,13 @@ def _matrix(column: pa.Array) -> np.ndarray:
 
 
 def confirmed(documents: DataFrame, classes: DataFrame, pairs: DataFrame, k: int, percent: int) -> DataFrame:
-    """Of pairs ``a``, ``b``, those whose whole sets are similar enough; signatures rule most others out."""
+    """Of pairs ``a``, ``b``, those whose whole sets are similar enough; signatures and sketches rule most others out."""
 
     def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = _alike(_matrix(batch.column("signature_a")), _matrix(batch.column("signature_b")), percent)
-            yield batch.select(["a", "b"]).filter(pa.array(keep))
+            batch = batch.filter(pa.array(_alike(*(_matrix(batch.column(c)) for c in ("signature_a", "signature_b")), percent)))
+            sketches = (batch.column(c).to_pylist() for c in ("sketch_a", "sketch_b", "sizes"))
+            yield batch.select(["a", "b"]).filter(pa.array([may_link(x, y, n, percent) for x, y, n in zip(*sketches)], pa.bool_()))
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in slices(batches):
@@ -132,15 +136,18 @@ def confirmed(documents: DataFrame, classes: DataFrame, pairs: DataFrame, k: int
                 keep.append(100 * both >= percent * (len(x) + len(y) - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    def sided(table: DataFrame, column: str, side: str) -> DataFrame:
-        return table.select(F.col("doc_id").alias(side), F.col(column).alias(f"{column}_{side}"))
+    def sided(table: DataFrame, side: str, *columns: str) -> DataFrame:
+        return table.select(F.col("doc_id").alias(side), *[F.col(c).alias(f"{c}_{side}") for c in columns])
 
-    likely = stored(pairs.join(sided(classes, "signature", "a"), "a").join(sided(classes, "signature", "b"), "b")
-                    .select("a", "b", "signature_a", "signature_b").mapInArrow(sift, "a bigint, b bigint"), "likely-pairs")
+    known = ["signature", "sketch", "n_shingles"]
+    likely = stored(pairs.join(sided(classes, "a", *known), "a").join(sided(classes, "b", *known), "b")
+                    .select("a", "b", "signature_a", "signature_b", "sketch_a", "sketch_b",
+                            (F.col("n_shingles_a") + F.col("n_shingles_b")).alias("sizes"))
+                    .mapInArrow(sift, "a bigint, b bigint"), "likely-pairs")
     wanted = likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     sets = stored(documents.select("doc_id", "text").join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
                   .mapInArrow(build, "doc_id bigint, shingles binary"), "shingles")
-    return stored(likely.join(sided(sets, "shingles", "b"), "b").join(sided(sets, "shingles", "a"), "a")
+    return stored(likely.join(sided(sets, "b", "shingles"), "b").join(sided(sets, "a", "shingles"), "a")
                   .select("a", "b", "shingles_a", "shingles_b").mapInArrow(compare, "a bigint, b bigint"), "links")
 
 
@@ -165,21 +172,36 @@ def joined(links: DataFrame) -> DataFrame:
 
 
 def _apart(percent: int):
-    """Similar signatures of different components in one group: between parts ``i`` and ``j``, or within one part."""
+    """Similar signatures of different components in each (key, i, j): between parts ``i`` and ``j``, or within one part."""
 
-    def run(rows: pa.Table) -> pa.Table:
-        i, j = rows["i"][0].as_py(), rows["j"][0].as_py()
-        part, rep, size, component = (rows[c].to_numpy() for c in ("part", "rep", "n_shingles", "component"))
-        signature = _matrix(rows["signature"])
+    def pairs(i: int, j: int, part: np.ndarray, rep: np.ndarray, size: np.ndarray, component: np.ndarray,
+              signature: np.ndarray) -> Iterator[np.ndarray]:
         left, right = np.flatnonzero(part == i), np.flatnonzero(part == j)
-        found = [np.zeros((2, 0), np.int64)]
-        for x in np.split(left, range(64, len(left), 64)):
-            low = np.minimum(size[x][:, None], size[right])
-            ok = (component[x][:, None] != component[right]) & (100 * low >= percent * np.maximum(size[x][:, None], size[right]))
-            at, to = np.nonzero(ok & _alike(signature[x][:, None], signature[right], percent))
-            found.append(np.sort(np.stack([rep[x[at]], rep[right[to]]]), axis=0))
-        a, b = np.concatenate(found, axis=1)
-        return pa.table({"a": a, "b": b})
+        for x in (left[at:at + 64] for at in range(0, len(left), 64)):
+            low, high = np.minimum(size[x][:, None], size[right]), np.maximum(size[x][:, None], size[right])
+            open_ = (component[x][:, None] != component[right]) & (100 * low >= percent * high)
+            at, to = np.nonzero(open_)
+            at, to = x[at], right[to]
+            good = _alike(signature[at], signature[to], percent)
+            yield np.sort(np.stack([rep[at[good]], rep[to[good]]]), axis=0)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Rows come sorted by group; the one that a batch leaves open goes on in the next."""
+        rest: list[pa.RecordBatch] = []
+        for batch in chain(batches, [None]):
+            rows = pa.Table.from_batches(rest + [batch] if batch is not None else rest) if rest or batch is not None else None
+            if rows is None or not rows.num_rows:
+                continue
+            names = ("key", "i", "j", "part", "rep", "n_shingles", "component")
+            key, i, j, *columns = (rows[c].to_numpy() for c in names)
+            columns.append(_matrix(rows["signature"]))
+            new = np.flatnonzero((np.diff(key) != 0) | (np.diff(i) != 0) | (np.diff(j) != 0)) + 1
+            cuts = [0, *new.tolist()] + ([rows.num_rows] if batch is None else [])
+            found = [np.zeros((2, 0), np.int64)]
+            for a, b in zip(cuts, cuts[1:]):
+                found += pairs(i[a], j[a], *(c[a:b] for c in columns))
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in np.concatenate(found, axis=1)], ["a", "b"])
+            rest = rows.slice(cuts[-1]).to_batches()
 
     return run
 
@@ -205,7 +227,8 @@ def _candidates_apart(placed: DataFrame, groups: DataFrame, classes: DataFrame,
             .select("key", F.greatest("part", "other").alias("i"), F.least("part", "other").alias("j"), "part", "rep",
                     "n_shingles", "component")
             .join(classes.select(F.col("doc_id").alias("rep"), "signature"), "rep")
-            .groupBy("key", "i", "j").applyInArrow(_apart(percent), "a bigint, b bigint").distinct())
+            .repartition("key", "i", "j").sortWithinPartitions("key", "i", "j")
+            .mapInArrow(_apart(percent), "a bigint, b bigint").distinct())
 
 
 def near_duplicates(documents: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
@@ -220,11 +243,11 @@ def near_duplicates(documents: DataFrame, shingle: int = 5, percent: int = 80) -
     groups together.  Rows without ``doc_id`` stand alone, with a null component, and are kept.
     """
     features = stored(documents.select("doc_id", "text").mapInArrow(
-        _features(shingle), "doc_id bigint, n_shingles bigint, f1 bigint, f2 bigint, bands array<bigint>, signature binary"),
-        "signatures")
+        _features(shingle), "doc_id bigint, n_shingles bigint, f1 bigint, f2 bigint, bands array<bigint>, signature binary, "
+        "sketch binary"), "signatures")
     same = ["f1", "f2", "n_shingles"]
     classes = stored(features.filter("n_shingles > 0 and doc_id is not null").groupBy(*same)
-                     .agg(F.min(F.struct("doc_id", "bands", "signature")).alias("r")).select(*same, "r.*"), "classes")
+                     .agg(F.min(F.struct("doc_id", "bands", "signature", "sketch")).alias("r")).select(*same, "r.*"), "classes")
     placed = classes.select(F.explode("bands").alias("key"), F.col("doc_id").alias("rep"), "n_shingles")
     shared = (placed.groupBy("key").agg(F.min(F.struct("rep", "n_shingles")).alias("hub"), F.count("*").alias("members"))
               .filter("members > 1").select("key", "hub"))

@@ -7,8 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brewlake.llm import byte_bpe, decontamination, hidden_markov, jaccard_join, quality_rules, repeats, subword_classifier, token_files, toxicity
+from brewlake.llm import (byte_bpe, decontamination, filter_audit, hidden_markov, jaccard_join, lexical_search, minhash_groups, quality_rules,
+                          repeats, subword_classifier, token_files, toxicity)
 from brewlake.llm.labelled import held_out
+from brewlake.llm.storage import stored
 from brewlake.session import new_root
 
 END_ID = 2
@@ -72,3 +74,19 @@ def repeated_text(spark: SparkSession, folder: str) -> DataFrame:
     documents = _table(spark, folder, "documents").select("doc_id", "text")
     return repeats.cut_repeats(documents, length=200, keep_first=False).select(
         "document.doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
+
+
+def filter_order_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """What five document filters remove from each source, for every order in which they could run."""
+    return filter_audit.audit_filters(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def documents_for_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that share the most telling terms with each benchmark item."""
+    index = stored(lexical_search.build_index(_table(spark, folder, "documents")), "search-index")
+    return lexical_search.search(index, _table(spark, folder, "benchmark"), k=50)
+
+
+def minhash_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents in groups linked by a similarity of 0.85 or more of their three-word shingles, found by signatures."""
+    return minhash_groups.near_duplicates(_table(spark, folder, "documents"), shingle=3, percent=85)
