@@ -71,7 +71,7 @@ def parity_sketch(h: np.ndarray) -> bytes:
     return np.packbits(odd).tobytes()
 
 
-def _fold(sketch: np.ndarray) -> np.ndarray:
+def fold(sketch: np.ndarray) -> np.ndarray:
     """Sketches with half as many buckets."""
     half = sketch.shape[-1] // 2
     return sketch[..., :half] ^ sketch[..., half:]
@@ -122,7 +122,7 @@ def may_link(a: bytes, b: bytes, sizes: int, percent: int) -> bool:
     """Whether two parity sketches allow the similarity of sets with ``sizes`` shingles together."""
     x, y = (np.frombuffer(s, np.uint8) for s in (a, b))
     while len(x) != len(y):
-        x, y = (_fold(x), y) if len(x) > len(y) else (x, _fold(y))
+        x, y = (fold(x), y) if len(x) > len(y) else (x, fold(y))
     return (100 + percent) * int(np.bitwise_count(x ^ y).sum()) <= (100 - percent) * sizes
 
 
@@ -195,7 +195,7 @@ def _apart(percent: int):
         for w in np.unique(np.concatenate([width, width // 2])).tolist():
             at_width[w] = np.zeros((len(raw), w), np.uint8)
             for row in np.flatnonzero((width == w) | (width == 2 * w)).tolist():
-                at_width[w][row] = raw[row] if width[row] == w else _fold(raw[row])
+                at_width[w][row] = raw[row] if width[row] == w else fold(raw[row])
         found = []
         for x in left.tolist():
             y = right[right > x] if i == j else right

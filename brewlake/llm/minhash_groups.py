@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brewlake.llm.components import connected_components
-from brewlake.llm.jaccard_join import may_link, parity_sketch
+from brewlake.llm.jaccard_join import fold, may_link, parity_sketch
 from brewlake.llm.storage import stored
 from brewlake.llm.words import Words, mix, shingles, slices
 
@@ -171,11 +171,29 @@ def joined(links: DataFrame) -> DataFrame:
     return stored(connected_components(links.mapInArrow(unite, "a bigint, b bigint")), "components")
 
 
+def _sketches_allow(sketches: pa.ChunkedArray, size: np.ndarray, a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
+    """Whether parity sketches allow the similarity of the sets ``a[i]`` and ``b[i]``; the wider one is folded."""
+    raw = [np.frombuffer(s.as_buffer(), np.uint8) for s in sketches]
+    width = np.fromiter(map(len, raw), np.int64, len(raw))
+    narrow = np.minimum(width[a], width[b])
+    differ = np.zeros(len(a), np.int64)
+    for w in np.unique(narrow).tolist():
+        here = narrow == w
+        at_width = np.zeros((len(raw), w), np.uint8)
+        for row in np.unique([a[here], b[here]]).tolist():
+            sketch = raw[row]
+            while len(sketch) > w:
+                sketch = fold(sketch)
+            at_width[row] = sketch
+        differ[here] = np.bitwise_count(at_width[a[here]] ^ at_width[b[here]]).sum(1, dtype=np.int64)
+    return (100 + percent) * differ <= (100 - percent) * (size[a] + size[b])
+
+
 def _apart(percent: int):
     """Similar signatures of different components in each (key, i, j): between parts ``i`` and ``j``, or within one part."""
 
-    def pairs(i: int, j: int, part: np.ndarray, rep: np.ndarray, size: np.ndarray, component: np.ndarray,
-              signature: np.ndarray) -> Iterator[np.ndarray]:
+    def pairs(i: int, j: int, sketches: pa.ChunkedArray, part: np.ndarray, rep: np.ndarray, size: np.ndarray,
+              component: np.ndarray, signature: np.ndarray) -> Iterator[np.ndarray]:
         left, right = np.flatnonzero(part == i), np.flatnonzero(part == j)
         for x in (left[at:at + 64] for at in range(0, len(left), 64)):
             low, high = np.minimum(size[x][:, None], size[right]), np.maximum(size[x][:, None], size[right])
@@ -183,6 +201,8 @@ def _apart(percent: int):
             at, to = np.nonzero(open_)
             at, to = x[at], right[to]
             good = _alike(signature[at], signature[to], percent)
+            at, to = at[good], to[good]
+            good = _sketches_allow(sketches, size, at, to, percent) if len(at) else slice(0)
             yield np.sort(np.stack([rep[at[good]], rep[to[good]]]), axis=0)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -199,7 +219,7 @@ def _apart(percent: int):
             cuts = [0, *new.tolist()] + ([rows.num_rows] if batch is None else [])
             found = [np.zeros((2, 0), np.int64)]
             for a, b in zip(cuts, cuts[1:]):
-                found += pairs(i[a], j[a], *(c[a:b] for c in columns))
+                found += pairs(i[a], j[a], rows["sketch"].slice(a, b - a), *(c[a:b] for c in columns))
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in np.concatenate(found, axis=1)], ["a", "b"])
             rest = rows.slice(cuts[-1]).to_batches()
 
@@ -226,7 +246,7 @@ def _candidates_apart(placed: DataFrame, groups: DataFrame, classes: DataFrame,
     return (members.join(mixed, "key").withColumn("part", own).withColumn("other", F.explode(others))
             .select("key", F.greatest("part", "other").alias("i"), F.least("part", "other").alias("j"), "part", "rep",
                     "n_shingles", "component")
-            .join(classes.select(F.col("doc_id").alias("rep"), "signature"), "rep")
+            .join(classes.select(F.col("doc_id").alias("rep"), "signature", "sketch"), "rep")
             .repartition("key", "i", "j").sortWithinPartitions("key", "i", "j")
             .mapInArrow(_apart(percent), "a bigint, b bigint").distinct())
 
