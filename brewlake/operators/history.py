@@ -1,125 +1,87 @@
 """Type 2 history: a new version when a tracked column changes, in place otherwise.
 
-Changes to one key apply in ``ts`` order, then feed order.  A change not
-later than the live version's start is skipped.  If a tracked column differs
-(NULL-safe) the live version ends at the change's time and a new version
-starts there with the change's values; otherwise the live version takes the
-change's in-place columns.
-
-Applied one change at a time this is a loop per key.  Here it is set-based:
-
-1. Changes are summarized per (key, ts) group with aggregates, so a key with
-   many changes is combined map-side: the first change's tracked tuple ``t1``,
-   the first change whose tuple differs from ``t1`` (``d``), the in-place
-   values just before ``d`` and of the last change.
-2. Entering a group with live tuple ``L``: if ``L != t1`` the first change
-   opens a version (the rest share its start and are skipped); if ``L == t1``
-   the changes before ``d`` apply in place and ``d`` opens a version, or all
-   apply in place when there is no ``d``.  The tuple leaving a group is
-   therefore ``t1`` unless ``L == t1`` and ``d`` exists.  Groups without a
-   ``d`` leave ``t1`` whatever ``L`` was, so the chain is resolved with a few
-   window passes over the groups (one per run of consecutive tie groups).
-3. Versions are the initial rows plus one per opening group; each version's
-   in-place columns are those of the latest in-place update it received, and
-   its end is the next version's start.
+Changes to one key apply in a given order.  A change not later than the live
+version's start is skipped.  If a tracked column differs (NULL-safe) the live
+version ends at the change's time and a new version starts there with the
+change's values; otherwise the live version takes the change's in-place columns.
+
+The changes of a key are folded over its live version in one pass, however many
+of them share a time.  A key with very many changes takes several passes, each
+over a bounded number of them, so no task holds them all.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from brewlake.functions import OPEN_END
+from brewlake.session import cut_lineage
+
+#: Changes of one key that a task holds at once.
+FOLD_AT_ONCE = 10_000
+
+
+def _folded(live: DataFrame, changes: DataFrame, key: str, tracked: list[str], in_place: list[str], order: list[str]) -> DataFrame:
+    """``live`` after the changes, with an array ``closed`` of the versions that they ended."""
+    values = [*tracked, *in_place]
+    sequence = changes.groupBy(key).agg(
+        F.array_sort(F.collect_list(F.struct(*order, "_time", "_mark", *values))).alias("_changes"))
+
+    def step(state: Column, change: Column) -> Column:
+        now = state["live"]
+        tuple_of = lambda row: F.struct(*[row[c].alias(c) for c in tracked])
+        updated = F.struct(now["start_date"].alias("start_date"), now["opened_by"].alias("opened_by"),
+                           *[now[c].alias(c) for c in tracked], *[change[c].alias(c) for c in in_place])
+        opened = F.struct(change["_time"].alias("start_date"), change["_mark"].alias("opened_by"), *[change[c].alias(c) for c in values])
+        ended = F.struct(now.alias("version"), change["_time"].alias("end_date"), change["_mark"].alias("closed_by"))
+        return (F.when(change["_time"] <= now["start_date"], state)
+                .when(tuple_of(now).eqNullSafe(tuple_of(change)), F.struct(updated.alias("live"), state["closed"].alias("closed")))
+                .otherwise(F.struct(opened.alias("live"), F.concat(state["closed"], F.array(ended)).alias("closed"))))
+
+    now = F.struct("start_date", "opened_by", *values)
+    ended = F.struct(now.alias("version"), F.col("start_date").alias("end_date"), F.col("opened_by").alias("closed_by"))
+    start = F.struct(now.alias("live"), F.slice(F.array(ended), 1, 0).alias("closed"))
+    after = F.when(F.col("_changes").isNull(), start).otherwise(F.aggregate("_changes", start, step))
+    return live.join(sequence, key, "left").select(key, after.alias("_s")).select(key, "_s.live.*", "_s.closed")
+
+
+def apply_changes(live: DataFrame, changes: DataFrame, key: str, tracked: list[str], in_place: list[str], ts: str,
+                  order: list[str], mark: str) -> tuple[DataFrame, DataFrame]:
+    """Apply ``changes`` to the live versions; returns the versions live afterwards and those that ended.
+
+    ``live`` has one row per key: the key, start_date, opened_by, ``tracked`` and ``in_place`` columns.  ``changes`` has
+    the key, the same columns, the change time ``ts`` (one of ``in_place``), ``order`` columns, by which changes of a key
+    apply, and ``mark``, which names the source of a change.  Ended versions have end_date and closed_by besides.  Only
+    changes of keys in ``live`` apply.
+    """
+    columns = [key, "start_date", "opened_by", *tracked, *in_place]
+    changes = changes.select(key, *order, F.col(ts).alias("_time"), F.col(mark).alias("_mark"), *tracked, *in_place)
+    most = changes.groupBy(key).count().agg(F.max("count")).first()[0] or 0
+    passes = -(-most // FOLD_AT_ONCE) or 1
+    if passes > 1:
+        place = F.row_number().over(Window.partitionBy(key).orderBy(*order))
+        changes = cut_lineage(changes.withColumn("_pass", F.floor((place - 1) / FOLD_AT_ONCE)))
+    closed = []
+    for i in range(passes):
+        now = changes.filter(F.col("_pass") == i) if passes > 1 else changes
+        folded = cut_lineage(_folded(live.select(*columns), now, key, tracked, in_place, order))
+        live = folded.drop("closed")
+        closed.append(folded.select(key, F.explode("closed").alias("_c")).select(key, "_c.version.*", "_c.end_date", "_c.closed_by"))
+    return live, reduce(DataFrame.unionByName, closed)
 
 
-def scd2_history(
-    initial: DataFrame,
-    changes: DataFrame,
-    key: str,
-    tracked: list[str],
-    in_place: list[str],
-    ts: str,
-    order: list[str],
-    start: str,
-) -> DataFrame:
+def scd2_history(initial: DataFrame, changes: DataFrame, key: str, tracked: list[str], in_place: list[str], ts: str,
+                 order: list[str], start: str) -> DataFrame:
     """All versions per key: ``key``, start_date, end_date, is_current, tracked and in-place columns.
 
-    ``initial`` has one row per key with ``tracked`` and ``in_place`` columns
-    (the first version starts at ``start``).  ``changes`` has the key, the
-    same columns, the change time ``ts`` (one of ``in_place``) and ``order``
-    columns for feed order.  Only changes of keys in ``initial`` apply.
+    ``initial`` has one row per key, whose first version starts at ``start``.  Changes apply by ``ts``, then ``order``.
     """
-    start_ts = F.lit(start).cast("timestamp_ntz")
-    tup = F.struct(*[F.col(c) for c in tracked])
-    ordk = F.struct(*[F.col(c) for c in order])
-    inplace = F.struct(*[F.col(c) for c in in_place])
-    ch = (changes.join(initial.select(key), key, "left_semi")
-          .filter(F.col(ts) > start_ts)
-          .select(key, F.col(ts).alias("_t"), tup.alias("_tup"), ordk.alias("_ord"), inplace.alias("_ip")))
-
-    # 1. group summaries
-    firsts = ch.groupBy(key, "_t").agg(
-        F.min_by(F.struct("_tup", "_ip"), "_ord").alias("_first"),
-        F.max_by("_ip", "_ord").alias("_last_ip"))
-    firsts = firsts.select(key, "_t", F.col("_first._tup").alias("_t1"), F.col("_first._ip").alias("_t1_ip"),
-                           "_last_ip")
-    diff = (ch.join(firsts.select(key, "_t", "_t1"), [key, "_t"])
-            .filter(~F.col("_tup").eqNullSafe(F.col("_t1")))
-            .groupBy(key, "_t").agg(F.min_by(F.struct("_tup", "_ip", "_ord"), "_ord").alias("_d")))
-    diff = diff.select(key, "_t", F.col("_d._tup").alias("_dt"), F.col("_d._ip").alias("_d_ip"),
-                       F.col("_d._ord").alias("_d_ord"))
-    before_d = (ch.join(diff.select(key, "_t", "_d_ord"), [key, "_t"])
-                .filter(F.col("_ord") < F.col("_d_ord"))
-                .groupBy(key, "_t").agg(F.max_by("_ip", "_ord").alias("_pre_d_ip")))
-    groups = (firsts.join(diff, [key, "_t"], "left").join(before_d, [key, "_t"], "left")
-              .join(initial.select(key, tup.alias("_init")), key))
-
-    # 2. resolve the live tuple entering each group
-    w = Window.partitionBy(key).orderBy("_t")
-    groups = groups.withColumn("_exit", F.when(F.col("_dt").isNull(), F.col("_t1")))
-    groups = groups.withColumn("_first_group", F.row_number().over(w) == 1)
-
-    entering = F.when(F.col("_first_group"), F.col("_init")).otherwise(F.lag("_exit").over(w))
-    # Each pass resolves the first unresolved group of every run of tie groups.
-    while True:
-        groups = groups.withColumn("_enter", entering)
-        resolved = F.when(F.col("_enter").eqNullSafe(F.col("_t1")) & F.col("_dt").isNotNull(), F.col("_dt")) \
-            .otherwise(F.col("_t1"))
-        groups = groups.withColumn("_exit", F.when(F.col("_exit").isNull() & F.col("_enter").isNotNull(), resolved)
-                                   .otherwise(F.col("_exit")))
-        pending = groups.filter(F.col("_exit").isNull()).limit(1).count()
-        if not pending:
-            break
-    groups = groups.withColumn("_enter", entering)
-    same = F.col("_enter").eqNullSafe(F.col("_t1"))
-    has_d = F.col("_dt").isNotNull()
-    groups = groups.select(
-        key, "_t",
-        (~same | has_d).alias("_opens"),
-        F.when(same, F.col("_dt")).otherwise(F.col("_t1")).alias("_open_tup"),
-        F.when(same, F.col("_d_ip")).otherwise(F.col("_t1_ip")).alias("_open_ip"),
-        F.when(same & has_d, F.col("_pre_d_ip")).when(same, F.col("_last_ip")).alias("_inplace_ip"),
-    )
-    # version number live when entering the group, and the one it opens
-    run = Window.partitionBy(key).orderBy("_t").rowsBetween(Window.unboundedPreceding, -1)
-    groups = groups.withColumn("_live_no", F.coalesce(F.sum(F.col("_opens").cast("int")).over(run), F.lit(0)))
-
-    # 3. versions and their in-place updates
-    opened = groups.filter("_opens").select(
-        key, (F.col("_live_no") + 1).alias("_no"), F.col("_t").alias("start_date"),
-        F.col("_open_tup").alias("_tup"), F.col("_open_ip").alias("_ip"))
-    first = initial.select(key, F.lit(0).alias("_no"), start_ts.alias("start_date"), tup.alias("_tup"),
-                           inplace.alias("_ip"))
-    versions = first.unionByName(opened)
-    updates = (groups.filter(F.col("_inplace_ip").isNotNull())
-               .groupBy(key, F.col("_live_no").alias("_no"))
-               .agg(F.max_by("_inplace_ip", "_t").alias("_upd")))
-    versions = versions.join(updates, [key, "_no"], "left").withColumn("_ip", F.coalesce("_upd", "_ip"))
-    vw = Window.partitionBy(key).orderBy("_no")
-    end = F.lead("start_date").over(vw)
-    return versions.select(
-        key, "start_date",
-        F.coalesce(end, F.lit(OPEN_END).cast("timestamp_ntz")).alias("end_date"),
-        end.isNull().alias("is_current"),
-        *[F.col(f"_tup.{c}").alias(c) for c in tracked],
-        *[F.col(f"_ip.{c}").alias(c) for c in in_place])
+    first = initial.withColumns({"start_date": F.lit(start).cast("timestamp_ntz"), "opened_by": F.lit(0)})
+    by_time = changes.withColumns({"_at": F.col(ts), "_source": F.lit(0)})
+    live, closed = apply_changes(first, by_time, key, tracked, in_place, ts, ["_at", *order], "_source")
+    live = live.withColumns({"end_date": F.lit(OPEN_END).cast("timestamp_ntz"), "is_current": F.lit(True)})
+    columns = [key, "start_date", "end_date", "is_current", *tracked, *in_place]
+    return live.select(*columns).unionAll(closed.withColumn("is_current", F.lit(False)).select(*columns))

@@ -65,6 +65,17 @@ def history(spark: SparkSession, feed_dir: str):
     return TableStore(spark, root, {"user_history": USER_HISTORY}).read("user_history")
 
 
+def applied_history(spark: SparkSession, feed_dir: str) -> TableStore:
+    """The user history to which every batch of the feeds was applied."""
+    from brewlake.plans.history import apply_user_changes
+    from brewlake.schemas import USER_VERSIONS
+    from brewlake.sources.feeds import read_feed
+
+    root = _derived(spark, "user-versions", feed_dir, lambda root: apply_user_changes(
+        operational(spark, feed_dir), read_feed(spark, feed_dir, "shop_users"), root))
+    return TableStore(spark, root, USER_VERSIONS)
+
+
 def weekly(spark: SparkSession, feed_dir: str) -> TableStore:
     """Warehouse of the weekly refresh run over every batch of the feeds."""
     from brewlake.plans.refresh import refresh
@@ -94,7 +105,7 @@ def after_delete(spark: SparkSession, feed_dir: str, kind: str):
     """Run a delete job once per session; returns its report DataFrame, written to the store."""
     from brewlake.plans import maintenance
 
-    key = memo_key(spark, f"delete-{kind}", feed_dir)
+    key = memo_key(spark, f"delete-{kind}", feed_dir, folder_state(spark, feed_dir))
     if key not in _REPORTS:
         root = new_root(spark, f"delete-{kind}")
         if kind == "cascade":

@@ -344,6 +344,12 @@ def user_history(spark, feed_dir):
         "email", "start_date", "end_date", "is_current", "username", "password", "created_at", "updated_at")
 
 
+def apply_user_changes(spark, feed_dir):
+    """Every version of the user history to which the weekly records were applied batch by batch."""
+    from brewlake.plans.history import user_versions
+    return user_versions(state.applied_history(spark, feed_dir))
+
+
 def current_users(spark, feed_dir):
     from brewlake.plans.history import current_users as live
     return live(state.history(spark, feed_dir))

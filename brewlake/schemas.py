@@ -144,3 +144,9 @@ REJECTS = _schema(("table_name", S), ("record_id", L), ("reason", S))
 USER_HISTORY = _schema(("user_id", L), ("email", S), ("start_date", TS), ("end_date", TS),
                        ("is_current", BooleanType()), ("username", S), ("password", S), ("created_at", TS),
                        ("updated_at", TS))
+
+_VERSION = [("user_id", L), ("email", S), ("start_date", TS), ("username", S), ("password", S), ("created_at", TS),
+            ("updated_at", TS), ("opened_batch", IntegerType())]
+#: The stored user history: versions that ended, which only grow, and one live version per user, written anew by each run.
+USER_VERSIONS = {"closed_versions": _schema(*_VERSION, ("end_date", TS), ("closed_batch", IntegerType())),
+                 "live_versions": _schema(*_VERSION)}

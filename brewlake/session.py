@@ -12,7 +12,7 @@ import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def work_root(spark: SparkSession) -> str:
@@ -38,6 +38,12 @@ def new_root(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/brewlake/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and keep it on shared storage, so that later steps never repeat it."""
+    work_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def builder(app: str = "brewlake", master: str | None = None, shuffle_partitions: int | None = None):
     """A session builder with the settings the jobs are tuned for.
 

@@ -87,6 +87,13 @@ class TableStore:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
+    def read_latest(self, table: str) -> DataFrame:
+        """The last increment only, for a table whose every commit holds all its rows; commits are numbered by batch."""
+        last = max((c for c in self.ledger() if c.table_name == table), key=lambda c: c.load_batch, default=None)
+        if last is None:
+            return self.spark.createDataFrame([], self.schemas[table])
+        return self.spark.read.schema(self.schemas[table]).parquet(last.path)
+
     def write(self, table: str, df: DataFrame) -> str:
         """Write an uncommitted increment and return its folder."""
         path = f"{self.root}/{table}/part-{self.run_id}-{uuid.uuid4().hex[:8]}"

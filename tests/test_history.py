@@ -3,6 +3,9 @@
 import datetime as dt
 import random
 
+import pytest
+
+from brewlake.operators import history
 from brewlake.operators.history import scd2_history
 
 START = dt.datetime(2024, 1, 1)
@@ -26,7 +29,9 @@ def reference(initial, changes):
     return sorted(out)
 
 
-def test_history_matches_sequential_application(spark):
+@pytest.mark.parametrize("at_once", [10_000, 7])
+def test_history_matches_sequential_application(spark, monkeypatch, at_once):
+    monkeypatch.setattr(history, "FOLD_AT_ONCE", at_once)
     rnd = random.Random(3)
     initial = {k: (f"n{k}", "p0", dt.datetime(2023, 12, 1), dt.datetime(2023, 12, 2)) for k in range(6)}
     changes = []
