@@ -43,6 +43,8 @@ def _copy_store(src: TableStore, dst: TableStore, replaced: dict[str, DataFrame]
             if c.table_name == t:
                 inserted, rejected = loaded.setdefault((t, new_path or c.path), {}).get(c.load_batch, (0, 0))
                 loaded[t, new_path or c.path][c.load_batch] = (inserted + c.inserted_rows, rejected + c.rejected_rows)
+        if new_path and not loaded:
+            loaded[t, new_path] = {1: (0, 0)}
         commits += [(*key, marks) for key, marks in loaded.items()]
     dst.commit_many(commits)
 
@@ -114,6 +116,31 @@ def delete_users_restricted(wh: TableStore, out_root: str, emails: list[str] | N
     return out
 
 
+def erase_users(wh: TableStore, out_root: str, emails: list[str] | None = None) -> DataFrame:
+    """Erase users (default: e-mails ending in the test inbox domain) and their activity from the warehouse.
+
+    Their profiles, orders, order lines, reviews, views and wishlists go with them; products, suppliers and the calendar
+    stay, and so do the ids of all other rows.  Writes the changed tables to ``out_root`` with a list of the erased ids,
+    whom later loads leave out even if the operational tables still have them.  Returns (table_name, rows_before,
+    rows_deleted) for every warehouse table.
+    """
+    users = wh.read("dim_users")
+    doomed = (users.filter(F.col("email").endswith(TEST_INBOX_SUFFIX)) if emails is None
+              else users.filter(F.col("email").isin(emails))).select("user_id").distinct()
+    gone = {t: wh.read(t).join(doomed, "user_id", "left_semi") for t in WAREHOUSE_ID if "user_id" in wh.read(t).columns}
+    gone["fact_wishlist_items"] = wh.read("fact_wishlist_items").join(gone["dim_wishlists"].select("wishlist_id"), "wishlist_id", "left_semi")
+    counts = _union([_count(wh.read(t), t, "n").withColumn("gone", F.lit(False)) for t in WAREHOUSE_ID]
+                    + [_count(rows, t, "n").withColumn("gone", F.lit(True)) for t, rows in gone.items()]).collect()
+    n = {(r.table_name, r.gone): int(r.n) for r in counts}
+    kept = {t: keep_rest(wh.read(t), rows, WAREHOUSE_ID[t]) for t, rows in gone.items() if n[t, True]}
+    if n["fact_orders", True]:
+        kept["fact_order_lines"] = keep_rest(wh.read("fact_order_lines"), gone["fact_orders"], "order_id")
+    kept["erased_users"] = wh.read("erased_users").union(doomed).distinct()
+    _copy_store(wh, warehouse_store(wh.spark, out_root), kept)
+    return wh.spark.createDataFrame([(t, n[t, False], n.get((t, True), 0)) for t in WAREHOUSE_ID],
+                                    "table_name string, rows_before bigint, rows_deleted bigint")
+
+
 # ------------------------------------------------------------------ audits
 UNIQUE_KEYS = [
     ("users", ["email"]), ("flavor_profiles", ["name"]), ("origins", ["country_name"]), ("roles", ["role_name"]),

@@ -465,9 +465,14 @@ def load_table(store: TableStore, table: str, feed: DataFrame, pending: list[int
     if "_copy" not in tagged.columns:
         tagged = tagged.withColumn("_copy", F.lit(0))
     # Materialize once: counts, quarantine and ids all read the staged rows.
-    scratch = store.scratch(table)
-    tagged.write.parquet(scratch)
-    staged = spark.read.parquet(scratch)
+    with store.scratch(table) as scratch:
+        tagged.write.parquet(scratch)
+        _store_staged(store, table, spark.read.parquet(scratch), pending, on_error, extra or [])
+
+
+def _store_staged(store: TableStore, table: str, staged: DataFrame, pending: list[int], on_error: str,
+                  extra: list[tuple[str, DataFrame, dict]]) -> None:
+    """Count, number and commit the rows of one table, whose fate is known."""
     id_col = OPERATIONAL_ID[table]
     batch_col, line_col = ID_ORDER[table][:2]
     # One small aggregation gives the per-batch report and the id buckets.
@@ -487,7 +492,7 @@ def load_table(store: TableStore, table: str, feed: DataFrame, pending: list[int
     if on_error == "fail" and rejected_total:
         raise LoadRejected(f"{table}: {rejected_total} rejected feed rows; rerun with on_error='quarantine' "
                            f"to load the rest and list them")
-    offsets = offsets_from_counts(spark, buckets, store.last_id(table) + 1)
+    offsets = offsets_from_counts(store.spark, buckets, store.last_id(table) + 1)
     stored = number_rows(staged.filter(is_stored), offsets, batch_col, line_col, ID_ORDER[table], id_col)
     path = store.write(table, stored)
     commits = [(table, path, {b: tuple(c) for b, c in counts.items()})]
@@ -497,7 +502,7 @@ def load_table(store: TableStore, table: str, feed: DataFrame, pending: list[int
              .select(F.lit(TABLE_FEED[table]).alias("feed"), "line_no", "load_batch",
                      F.lit(table).alias("table_name"), "rule"))
         commits.insert(0, ("quarantine", store.write("quarantine", q), {max(pending): (0, 0)}))
-    for name, df, marks in extra or []:
+    for name, df, marks in extra:
         commits.insert(0, (name, store.write(name, df), marks))
     store.commit_many(commits)
 

@@ -112,6 +112,8 @@ def after_delete(spark: SparkSession, feed_dir: str, kind: str):
             out = maintenance.delete_users_cascade(operational(spark, feed_dir), root)
         elif kind == "set_null":
             out = maintenance.delete_categories_set_null(operational(spark, feed_dir), root)
+        elif kind == "erase":
+            out = maintenance.erase_users(warehouse(spark, feed_dir), root)
         else:
             out = maintenance.delete_users_restricted(warehouse(spark, feed_dir), root)
         _REPORTS[key] = out

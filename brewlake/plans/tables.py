@@ -164,6 +164,12 @@ def fact_orders(wh: TableStore) -> DataFrame:
         "delivery_address", "payment_method")
 
 
+def fact_order_lines(wh: TableStore) -> DataFrame:
+    orders = wh.read("fact_orders").join(_wh_emails(wh), "user_id").select("order_id", "email", "order_date")
+    return (wh.read("fact_order_lines").join(orders, "order_id").join(_product_lines(wh.read("dim_products")), "product_id")
+            .select("email", "order_date", "product_line", "order_date_id", "quantity", "price", "line_amount"))
+
+
 def fact_reviews(wh: TableStore) -> DataFrame:
     return (wh.read("fact_reviews").join(_product_lines(wh.read("dim_products")), "product_id")
             .join(_wh_emails(wh), "user_id")

@@ -21,10 +21,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brewlake.functions import date_id, date_parts, to_day, validity_columns
-from brewlake.operators.integrity import check_append
+from brewlake.operators.integrity import ConstraintViolation, check_append
 from brewlake.operators.lookups import lookup_date_key
 from brewlake.plans.operational import levels, run_levels
-from brewlake.schemas import REJECTS, WAREHOUSE, WAREHOUSE_ID
+from brewlake.schemas import ERASED_USERS, ORDER_LINES, REJECTS, WAREHOUSE, WAREHOUSE_ID
 from brewlake.sources.store import TableStore
 
 DEFAULT_AS_OF = "2025-01-01 00:00:00"
@@ -59,7 +59,7 @@ REFERENCES = [
     ("fact_wishlist_items", "added_date_id", "dim_dates", "date_id"),
 ]
 
-STORE_SCHEMAS = {**WAREHOUSE, "rejects": REJECTS}
+STORE_SCHEMAS = {**WAREHOUSE, "fact_order_lines": ORDER_LINES, "rejects": REJECTS, "erased_users": ERASED_USERS}
 
 
 def warehouse_store(spark: SparkSession, root: str) -> TableStore:
@@ -83,6 +83,21 @@ def build_dates(days: DataFrame) -> DataFrame:
     return days.select(date_id("date").alias("date_id"), "date", *date_parts("date"))
 
 
+class _WithoutErased:
+    """Operational tables without the rows of users that the warehouse has erased."""
+
+    def __init__(self, source: TableStore, warehouse: TableStore):
+        self.source, self.erased = source, warehouse.read("erased_users") if warehouse.paths("erased_users") else None
+
+    def read(self, table: str) -> DataFrame:
+        rows = self.source.read(table)
+        if self.erased is None:
+            return rows
+        if table == "wishlist_items":
+            return rows.join(self.read("wishlists").select("wishlist_id"), "wishlist_id", "left_semi")
+        return rows.join(self.erased, "user_id", "left_anti") if "user_id" in rows.columns else rows
+
+
 def new_rows(table: str, src: TableStore, wh: TableStore, as_of: str, calendar: str,
              items: str = "all") -> tuple[DataFrame, DataFrame | None]:
     """Rows to append to ``table`` and, for the order fact, the refused orders.
@@ -174,10 +189,12 @@ def load_warehouse(
     report = []
 
     def one(table: str) -> None:
-        rows, refused = new_rows(table, source, wh, as_of, calendar, items)
-        scratch = wh.scratch(table)
-        rows.write.parquet(scratch)
-        staged = spark.read.schema(rows.schema).parquet(scratch)
+        rows, refused = new_rows(table, _WithoutErased(source, wh), wh, as_of, calendar, items)
+        with wh.scratch(table) as scratch:
+            rows.write.parquet(scratch)
+            store(table, spark.read.schema(rows.schema).parquet(scratch), refused)
+
+    def store(table: str, staged: DataFrame, refused: DataFrame | None) -> None:
         refused_n = 0
         commits = []
         if refused is not None:
@@ -203,6 +220,33 @@ def load_warehouse(
     return spark.createDataFrame(report, "table_name string, inserted_rows bigint, rejected_rows bigint")
 
 
+def load_order_lines(source: TableStore, wh: TableStore) -> int:
+    """Append the lines of all orders that the order fact has and the line fact has not; returns how many.
+
+    An order's lines are loaded together, right after its fact, and must add up to the number of items there.  Lines that
+    reach an order later are left out of both.  A line without its order, product or day in the warehouse, or an order
+    that does not add up, stops the load before anything is written.
+    """
+    orders = (wh.read("fact_orders").select("order_id", "order_date_id", "total_items")
+              .join(wh.read("fact_order_lines").select("order_id"), "order_id", "left_anti"))
+    amount = (F.col("price") * F.col("quantity")).cast("decimal(38,2)").alias("line_amount")
+    lines = source.read("order_details").join(orders, "order_id").select(
+        "order_detail_id", "order_id", "product_id", "order_date_id", "quantity", "price", amount, "total_items")
+    with wh.scratch("fact_order_lines") as scratch:
+        lines.write.parquet(scratch)
+        staged = wh.spark.read.parquet(scratch)
+        uneven = staged.groupBy("order_id", "total_items").agg(F.sum("quantity").alias("n")).filter("n <> total_items").limit(5)
+        if wrong := [r.order_id for r in uneven.collect()]:
+            raise ConstraintViolation(f"fact_order_lines: lines don't add up to the items of orders {wrong}")
+        references = [("order_id", wh.read("fact_orders"), "order_id"), ("product_id", wh.read("dim_products"), "product_id"),
+                      ("order_date_id", wh.read("dim_dates"), "date_id")]
+        added = check_append(staged, wh.read("fact_order_lines"), ["order_detail_id"], references, "fact_order_lines")
+        if added:
+            run = max((c.load_batch for c in wh.ledger()), default=0)
+            wh.commit("fact_order_lines", wh.write("fact_order_lines", staged), {run: (added, 0)})
+    return added
+
+
 def run_report(wh: TableStore, run: int | None = None) -> DataFrame:
     """(table_name, inserted_rows, rejected_rows) of one run, the first by default."""
     run = run or min((c.load_batch for c in wh.ledger()), default=1)

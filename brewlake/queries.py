@@ -365,6 +365,19 @@ def delete_users_cascade(spark, feed_dir):
     return state.after_delete(spark, feed_dir, "cascade")
 
 
+def erase_users_from_warehouse(spark, feed_dir):
+    """Erase the test-inbox users and their activity from the warehouse; rows before and deleted per table."""
+    return state.after_delete(spark, feed_dir, "erase")
+
+
+def fact_order_lines(spark, feed_dir):
+    """Order lines of the warehouse, which add up to its order fact."""
+    from brewlake.plans.warehouse import load_order_lines
+    wh = _wh(spark, feed_dir)
+    load_order_lines(_op(spark, feed_dir), wh)
+    return tables.fact_order_lines(wh)
+
+
 def delete_categories_set_null(spark, feed_dir):
     """Delete the gift-set categories; their products keep loading with no category."""
     return state.after_delete(spark, feed_dir, "set_null")

@@ -139,6 +139,13 @@ WAREHOUSE: dict[str, StructType] = {
 
 WAREHOUSE_ID = {t: s.fields[0].name for t, s in WAREHOUSE.items()}
 
+#: One row per stored order line; loaded after the order fact, which it must add up to.
+ORDER_LINES = _schema(("order_detail_id", L), ("order_id", L), ("product_id", L), ("order_date_id", I), ("quantity", I),
+                      ("price", MONEY), ("line_amount", DecimalType(38, 2)))
+
+#: Users erased from the warehouse, whom later loads leave out.
+ERASED_USERS = _schema(("user_id", L))
+
 REJECTS = _schema(("table_name", S), ("record_id", L), ("reason", S))
 
 USER_HISTORY = _schema(("user_id", L), ("email", S), ("start_date", TS), ("end_date", TS),

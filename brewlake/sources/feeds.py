@@ -15,6 +15,10 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from brewlake.schemas import FEED_COLUMNS, FEEDS, feed_schema
 
+#: The three name lists that make up the ``reference_names`` feed are delivered as files of their own.
+NAME_LISTS = ["flavor_profiles", "origins", "roles"]
+CSV_FEEDS = [f for f in FEEDS if f != "reference_names"] + NAME_LISTS
+
 
 def read_feed(spark: SparkSession, feed_dir: str, feed: str) -> DataFrame:
     """Read one feed table with its declared schema; a missing feed is an error."""
@@ -32,6 +36,44 @@ def feed_batches(feeds: dict[str, DataFrame]) -> list[int]:
     return sorted(r.load_batch for r in batches)
 
 
+def _csv_rows(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    """The rows of delivered CSV files as text, bound by position; a row with more or fewer fields stops the job.
+
+    Unquoted empty fields are read as the null value, so that must be no text that a field can hold; quoted ones stay "".
+    """
+    text = StructType([StructField(c, StringType(), True) for c in columns])
+    return (spark.read.schema(text)
+            .option("header", True)
+            .option("multiLine", True)
+            .option("escape", '"')
+            .option("nullValue", "\u0001no value\u0001")
+            .option("emptyValue", "")
+            .option("columnPruning", False)  # pruned rows are not checked for their number of fields
+            .option("mode", "FAILFAST")
+            .csv(path))
+
+
+def read_csv_deliveries(spark: SparkSession, folder: str, feed: str, scratch: str) -> DataFrame:
+    """All weekly CSV deliveries of one feed below ``folder``, as its feed table.
+
+    Files lie in ``<feed>/load_batch=<week>/``.  They are parsed once, into the folder ``scratch``.  A row's ``line_no``
+    holds its week and its place in that week's files by name, so it stays the same when later weeks arrive.
+    """
+    path = f"{folder.rstrip('/')}/{feed}"
+    columns = ["name"] if feed in NAME_LISTS else FEED_COLUMNS[feed]
+    (_csv_rows(spark, path, columns)
+     .select(*columns, "load_batch", F.col("_metadata.file_path").alias("_file"), F.monotonically_increasing_id().alias("_id"))
+     .write.parquet(scratch))
+    rows = spark.read.parquet(scratch)
+    # A file is read by one task, so its ids have no gaps.
+    files = rows.groupBy("load_batch", "_file").agg(F.min("_id").alias("_first"), F.count("*").alias("_rows"))
+    earlier = Window.partitionBy("load_batch").orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
+    starts = files.select("_file", "_first", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"))
+    week = F.col("load_batch").cast("int")
+    line = F.shiftleft(week.cast("long"), 40) + F.col("_before") + F.col("_id") - F.col("_first")
+    return rows.join(starts, "_file").select(line.alias("line_no"), week.alias("load_batch"), *columns)
+
+
 def stage_csv(spark: SparkSession, path: str, feed: str, load_batch: int, first_line: int = 1) -> DataFrame:
     """Read a delivered CSV file or folder of one feed as all-text rows.
 
@@ -41,17 +83,7 @@ def stage_csv(spark: SparkSession, path: str, feed: str, load_batch: int, first_
     from ``first_line`` by file path, then position; multi-line CSV is not
     splittable, so each file is read by one task and keeps its order.
     """
-    text = StructType([StructField(c, StringType(), True) for c in FEED_COLUMNS[feed]])
-    raw = (spark.read.schema(text)
-           .option("header", True)
-           .option("multiLine", True)
-           .option("escape", '"')
-           .option("nullValue", "\u0001")
-           .option("emptyValue", "")
-           .option("mode", "FAILFAST")
-           .csv(path))
-    # Unquoted empty fields arrive as NULL because nothing matches nullValue
-    # and the reader leaves them unset; quoted ones become "".
+    raw = _csv_rows(spark, path, FEED_COLUMNS[feed])
     placed = raw.select("*", F.col("_metadata.file_path").alias("_file"), F.monotonically_increasing_id().alias("_id"))
     numbered = placed.withColumn("_pos", F.row_number().over(Window.partitionBy("_file").orderBy("_id")))
     earlier = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)  # one row per file

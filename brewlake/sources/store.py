@@ -140,6 +140,12 @@ class TableStore:
             by_increment.setdefault((table, path), {})[batch] = (inserted, rejected)
         self.commit_many([(*key, counts) for key, counts in by_increment.items()])
 
-    def scratch(self, name: str) -> str:
-        """A fresh folder for intermediate results of this run."""
-        return f"{self.root}/_scratch/{name}-{self.run_id}-{uuid.uuid4().hex[:8]}"
+    @contextmanager
+    def scratch(self, name: str):
+        """A fresh folder for intermediate results, removed again after the block."""
+        path = f"{self.root}/_scratch/{name}-{self.run_id}-{uuid.uuid4().hex[:8]}"
+        try:
+            yield path
+        finally:
+            folder = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)
