@@ -229,6 +229,9 @@ def cut_repeats(documents: DataFrame, length: int = 200, keep_first: bool = True
     the given texts.  A null text counts as empty, and texts shorter than ``length`` stay as they are.  Rows that repeat
     both doc_id and text are copies of each other, or one document with ``keep_first``.
 
+    Texts that share a passage are compared in suffix arrays.  Where more than ``GROUP_REGIONS`` places share one, their
+    strings are counted by hash instead, with the same result and bounded memory.
+
     Returns ``document`` (a struct of all given columns), ``kept_text`` (without the
     parts of characters that a cut leaves), n_bytes, n_removed, n_spans
     (removed runs) and kept_sha256 (of the remaining bytes).

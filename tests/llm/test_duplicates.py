@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 
 from brewlake.llm import jaccard_join, repeats
-from brewlake.llm.decontamination import contaminated
+from brewlake.llm.decontamination import BenchmarkIndex, contaminated
 from brewlake.llm.jaccard_join import _apart, near_duplicates, parity_sketch
 from brewlake.llm.repeats import cut_repeats
 
@@ -177,3 +177,16 @@ def test_long_lists_of_different_sets_equal_brute_force(spark, monkeypatch):
         rows.append((i, " ".join(shared + own + [f"end{i}"])))
     docs = spark.createDataFrame(rows, "doc_id bigint, text string")
     assert set(near_duplicates(docs, 4, 85).collect()) == groups(docs.collect(), 4, 85)
+
+
+def test_every_fingerprint_within_the_radius_is_a_candidate():
+    """Bits of made-up items' fingerprints are flipped at random places."""
+    rng = np.random.default_rng(1)
+    texts = [" ".join(f"w{i}" for i in rng.integers(0, 3000, 30)) for _ in range(200)]
+    index = BenchmarkIndex(list(range(200)), pa.array(texts), 0.8)
+    (items, table), = index.near(23).values()
+    for item in items.tolist():
+        flipped = np.zeros(64, np.uint8)
+        flipped[rng.choice(64, rng.integers(0, 24), replace=False)] = 1
+        seen = index.fingerprint[item] ^ np.packbits(flipped)
+        assert any(table[byte, seen[byte], item] for byte in range(8))
