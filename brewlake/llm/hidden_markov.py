@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from brewlake.llm.storage import stored
-from brewlake.llm.words import Words, slices
+from brewlake.llm.words import Words, mix, slices
 
 END = np.uint64(0x1D8E4E27C47D124F)  # the token after every text's last word
 SLOTS, ENDINGS = 4096, 1024
@@ -201,61 +201,55 @@ class HiddenMarkovModel:
                                  emit / emit.sum(1, keepdims=True))
 
 
-def _training(row: dict[str, pa.Scalar]) -> tuple[np.ndarray, np.ndarray]:
-    """Classes and lengths of the documents of a block that are learned from."""
-    n, held = row["n_tokens"].values.to_numpy(), row["held_out"].values.to_numpy(zero_copy_only=False)
-    return _unpack(row["classes"], "<u2")[~np.repeat(held, n)], n[~held]
+def _training(row: dict[str, pa.Scalar], one_in: int) -> tuple[np.ndarray, np.ndarray]:
+    """Classes and lengths of the documents of a block that are learned from, or of one in so many by hash of their id."""
+    n, used = row["n_tokens"].values.to_numpy(), ~row["held_out"].values.to_numpy(zero_copy_only=False)
+    if one_in > 1:
+        used &= mix(row["doc_ids"].values.fill_null(0).to_numpy().astype(np.uint64)) % np.uint64(one_in) == 0
+    return _unpack(row["classes"], "<u2")[np.repeat(used, n)], n[used]
 
 
-def _first_guess(sequences: DataFrame, states: int, tokens: int = 300_000, rounds: int = 12) -> HiddenMarkovModel:
-    """A start for the training on all data: a few rounds on at most ``tokens`` tokens (and one document) of one block."""
+def _random_model(states: int) -> HiddenMarkovModel:
+    """States that tend to last and emit the classes in shares of their own, the same for every corpus."""
     rng = np.random.default_rng(11)
-    classes, n_tokens = np.zeros(0, np.uint16), np.zeros(0, np.int64)
-    some = (sequences.select("held_out", "n_tokens", "classes").limit(1)).toArrow()
-    if some.num_rows:
-        classes, n_tokens = _training({c: some[c][0] for c in some.column_names})
-        docs = max(int(np.searchsorted(np.cumsum(n_tokens), tokens)), 1)
-        n_tokens = n_tokens[:docs]
-        classes = classes[:n_tokens.sum()]
-    overall = np.bincount(classes, minlength=CLASSES) + 0.01
-    emit = overall * rng.uniform(0.3, 1.7, (states, CLASSES))
+    emit = rng.uniform(0.3, 1.7, (states, CLASSES))
     move = np.full((states, states), 0.02 / max(states - 1, 1))
     np.fill_diagonal(move, 0.98)
-    model = HiddenMarkovModel(np.full(states, 1 / states), move / move.sum(1, keepdims=True),
-                              emit / emit.sum(1, keepdims=True))
-    for _ in range(rounds if len(n_tokens) else 0):
-        model = HiddenMarkovModel.from_counts(model.expected_counts(classes, n_tokens))
-    return model
+    return HiddenMarkovModel(np.full(states, 1 / states), move / move.sum(1, keepdims=True), emit / emit.sum(1, keepdims=True))
 
 
-def _baum_welch(sequences: DataFrame, model: HiddenMarkovModel) -> np.ndarray:
-    """Expected counts over all training documents: summed in each task, then over the tasks."""
+def _baum_welch(sequences: DataFrame, model: HiddenMarkovModel, one_in: int = 1) -> np.ndarray:
+    """Expected counts over all training documents, or one in so many: summed in each task, then over the tasks."""
     width = 1 + len(model.start) + CLASSES
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((len(model.start), width))
         for batch in batches:
             for row in range(batch.num_rows):
-                classes, n = _training({c: batch.column(c)[row] for c in batch.schema.names})
+                classes, n = _training({c: batch.column(c)[row] for c in batch.schema.names}, one_in)
                 if len(n):
                     total += model.expected_counts(classes, n)
         cell = np.flatnonzero(total)
         yield pa.RecordBatch.from_pydict({"cell": cell, "n": total.reshape(-1)[cell]})
 
     out = np.zeros(len(model.start) * width)
-    sums = (sequences.select("held_out", "n_tokens", "classes").mapInArrow(run, "cell bigint, n double")
+    sums = (sequences.select("doc_ids", "held_out", "n_tokens", "classes").mapInArrow(run, "cell bigint, n double")
             .groupBy("cell").agg(F.sum("n").alias("n")).toArrow())  # at most states x classes rows
     out[sums["cell"].to_numpy()] = sums["n"].to_numpy()
     return out.reshape(len(model.start), width)
 
 
-def score_documents(documents: DataFrame, held_out, states: int = 8, rounds: int = 2) -> DataFrame:
+def score_documents(documents: DataFrame, held_out, states: int = 8, rounds: int = 3, early_rounds: int = 12,
+                    early_share: int = 16) -> DataFrame:
     """Log10 probability of every whole text, learned from the documents for which ``held_out`` is false.
 
     Tokens are words in lower case (A-Z) and one end after each text; null and empty texts have the end alone.
     Returns doc_id, held_out, n_tokens, n_known (tokens seen in training), train_tokens, base_score (add-0.1 smoothed
-    word frequencies) and score (the hidden Markov model).  Both count all unseen words as one.  Training makes
-    ``rounds`` passes over all data.  Repeated rows are scored one by one.
+    word frequencies) and score (the hidden Markov model).  Both count all unseen words as one.  Repeated rows are scored one by one.
+
+    Training starts from the same random model for every corpus.  ``early_rounds`` passes shape the states on one in
+    ``early_share`` documents, picked by hash of their id from all of the corpus; ``rounds`` passes over all documents
+    follow.  So the order of the rows makes no difference.
     """
     blocks = stored(documents.select("doc_id", "text", held_out.alias("held_out"), F.spark_partition_id().alias("part"))
                     .mapInArrow(_number_words, BLOCKS), "word-numbers")
@@ -273,7 +267,12 @@ def score_documents(documents: DataFrame, held_out, states: int = 8, rounds: int
     sequences = stored(blocks.join(totals, "block")
                        .select("doc_ids", "held_out", "n_tokens", "numbers", "marks", "totals")
                        .mapInArrow(_with_classes(train_tokens), SEQUENCES), "word-classes")
-    model = _first_guess(sequences, states)
+    model = _random_model(states)
+    for _ in range(early_rounds):
+        counts = _baum_welch(sequences, model, early_share)
+        if not counts.any():
+            break
+        model = HiddenMarkovModel.from_counts(counts)
     counts = np.zeros((states, 1 + states + CLASSES))
     for _ in range(rounds):
         counts = _baum_welch(sequences, model)

@@ -2,6 +2,8 @@
 
 import itertools
 import random
+import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -70,6 +72,27 @@ def test_language_model_scores_every_document(odd_documents):
     assert len(rows) == 17 and all(np.isfinite([r.score, r.base_score]).all() and r.score < 0 for r in rows)
 
 
+def test_the_order_of_rows_does_not_change_the_language_model(corpus):
+    docs, _ = corpus
+    found = []
+    for rows in (docs.repartitionByRange(4, "doc_id"), docs.repartitionByRange(3, F.desc(F.xxhash64("text")))):
+        scored = hidden_markov.score_documents(rows, F.col("doc_id") % 10 == 0).orderBy("doc_id").collect()
+        found.append(np.array([(r.n_known, r.base_score, r.score) for r in scored]))
+    assert np.allclose(*found, rtol=1e-6) and len(found[0]) == 400
+
+
+def test_base_scores_equal_plain_counts(odd_documents):
+    rows = odd_documents.collect()
+    tokens = lambda r: re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]+", lambda m: m[0].lower(), r.text or "")) + [None]
+    seen = Counter(t for r in rows if r.doc_id is None or r.doc_id % 5 for t in tokens(r))
+    n, v = sum(seen.values()), len(seen)
+    expected = sorted((str(r.doc_id), len(tokens(r)), sum(t in seen for t in tokens(r)),
+                       round(sum(np.log10((seen[t] + 0.1) / (n + 0.1 * (v + 1))) for t in tokens(r)), 6)) for r in rows)
+    scored = hidden_markov.score_documents(odd_documents, F.coalesce(F.col("doc_id") % 5 == 0, F.lit(False))).collect()
+    assert sorted((str(r.doc_id), r.n_tokens, r.n_known, round(r.base_score, 6)) for r in scored) == expected
+    assert {r.train_tokens for r in scored} == {n}
+
+
 def test_shared_turns_become_the_prompt(spark):
     turns = "conv_id bigint, turn int, role string, text string"
     chosen = spark.createDataFrame([(1, 0, "user", "hi"), (1, 1, "assistant", "good"), (1, 1, "assistant", "good"),
