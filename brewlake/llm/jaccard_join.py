@@ -149,13 +149,13 @@ def _linked(documents: DataFrame, pairs: DataFrame, sketches: DataFrame, k: int,
                     .select("a", "b", "sketch_a", "sketch_b", (F.col("n_a") + F.col("n_b")).alias("sizes"))
                     .mapInArrow(sift, "a bigint, b bigint"), "likely-pairs")
     wanted = likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = stored(_whole_sets(documents, wanted, k), "shingles")
+    sets = stored(whole_sets(documents, wanted, k), "shingles")
     whole = lambda s: sets.select(F.col("doc_id").alias(s), F.col("shingles").alias(f"set_{s}"))
     return stored(likely.join(whole("b"), "b").join(whole("a"), "a").select("a", "b", "set_a", "set_b")
                   .mapInArrow(compare, "a bigint, b bigint"), "links")
 
 
-def _whole_sets(documents: DataFrame, wanted: DataFrame, k: int) -> DataFrame:
+def whole_sets(documents: DataFrame, wanted: DataFrame, k: int) -> DataFrame:
     """``shingles`` of the documents in ``wanted``; a table of bucket marks keeps most others out of the join."""
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brewlake.llm.components import connected_components
-from brewlake.llm.jaccard_join import fold, may_link, parity_sketch
+from brewlake.llm.jaccard_join import fold, may_link, parity_sketch, whole_sets
 from brewlake.llm.storage import stored
 from brewlake.llm.words import Words, mix, shingles, slices
 
@@ -121,12 +121,6 @@ def confirmed(documents: DataFrame, classes: DataFrame, pairs: DataFrame, k: int
             sketches = (batch.column(c).to_pylist() for c in ("sketch_a", "sketch_b", "sizes"))
             yield batch.select(["a", "b"]).filter(pa.array([may_link(x, y, n, percent) for x, y, n in zip(*sketches)], pa.bool_()))
 
-    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, data, offsets in slices(batches):
-            h, first = shingle_sets(data, offsets, k)
-            yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(
-                [h[a:b].astype("<u8").tobytes() for a, b in zip(first, first[1:])], pa.binary())], ["doc_id", "shingles"])
-
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
@@ -145,8 +139,7 @@ def confirmed(documents: DataFrame, classes: DataFrame, pairs: DataFrame, k: int
                             (F.col("n_shingles_a") + F.col("n_shingles_b")).alias("sizes"))
                     .mapInArrow(sift, "a bigint, b bigint"), "likely-pairs")
     wanted = likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = stored(documents.select("doc_id", "text").join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-                  .mapInArrow(build, "doc_id bigint, shingles binary"), "shingles")
+    sets = stored(whole_sets(documents, wanted, k), "shingles")
     return stored(likely.join(sided(sets, "b", "shingles"), "b").join(sided(sets, "a", "shingles"), "a")
                   .select("a", "b", "shingles_a", "shingles_b").mapInArrow(compare, "a bigint, b bigint"), "links")
 
@@ -259,8 +252,8 @@ def near_duplicates(documents: DataFrame, shingle: int = 5, percent: int = 80) -
     size), component_id (the smallest doc_id reachable by links, itself included) and kept (whether that is its own).
 
     All links are confirmed on whole sets.  Two documents of a similarity of 0.85 become candidates with a probability
-    of 1 - 4e-7, of 0.8 with 1 - 5e-5.  Repeated rows are all returned; texts that share a ``doc_id`` bring their
-    groups together.  Rows without ``doc_id`` stand alone, with a null component, and are kept.
+    of 1 - 4e-7, of 0.8 with 1 - 5e-5.  Repeated rows are all returned.  Different texts should
+    not share a ``doc_id``; where they do, links are confirmed on one of them.  Rows without ``doc_id`` stand alone, with a null component, and are kept.
     """
     features = stored(documents.select("doc_id", "text").mapInArrow(
         _features(shingle), "doc_id bigint, n_shingles bigint, f1 bigint, f2 bigint, bands array<bigint>, signature binary, "
