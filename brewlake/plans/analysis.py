@@ -29,17 +29,22 @@ def margin_by_product(op: TableStore) -> DataFrame:
     """Units, revenue, supply cost and margin per product name.
 
     A line costs the latest supply price of its product at the order time; of supplies in one second the last delivered
-    counts.  Supply prices become periods that do not overlap, so each line meets at most one.  Lines sold before the
-    first supply count as uncosted units and stay out of the margin.
+    counts.  Supply prices become periods that do not overlap, and lines are joined by product and month with the periods
+    that touch the month, so a line of a hot product meets few of them.  Lines sold before the first supply count as
+    uncosted units and stay out of the margin.
     """
     prices = (op.read("product_suppliers").groupBy("product_id", "supply_date")
               .agg(F.max_by("supply_price", "supply_line").alias("unit_cost")))
     until = F.lead("supply_date").over(Window.partitionBy("product_id").orderBy("supply_date"))
-    prices = prices.withColumn("until", until).withColumnRenamed("product_id", "supplied_id")
+    last_order = op.read("orders").agg(F.max("order_date").alias("last_order"))  # one row
+    month = lambda time: F.trunc(time, "month")
+    touched = F.sequence(month("supply_date"), month(F.coalesce("until", "last_order")), F.expr("interval 1 month"))
+    prices = (prices.withColumn("until", until).join(last_order).filter("supply_date <= last_order")
+              .select(F.col("product_id").alias("supplied_id"), "supply_date", "until", "unit_cost", F.explode(touched).alias("in_month")))
     lines = (op.read("order_details").select("order_id", "product_id", "quantity", "price")
              .join(op.read("orders").select("order_id", "order_date"), "order_id"))
-    valid = ((F.col("product_id") == F.col("supplied_id")) & (F.col("supply_date") <= F.col("order_date"))
-             & (F.col("until").isNull() | (F.col("order_date") < F.col("until"))))
+    valid = ((F.col("product_id") == F.col("supplied_id")) & (month("order_date") == F.col("in_month"))
+             & (F.col("supply_date") <= F.col("order_date")) & (F.col("until").isNull() | (F.col("order_date") < F.col("until"))))
     revenue, costed = line_amount("price", "quantity"), F.col("unit_cost").isNotNull()
     sums = (lines.join(prices, valid, "left").groupBy("product_id")
             .agg(F.sum("quantity").alias("units_sold"), F.sum(revenue).alias("revenue"),

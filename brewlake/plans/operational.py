@@ -267,8 +267,15 @@ def _buyer_rules() -> list[tuple]:
             (F.col("_n_users") == 0, "unknown user with a known product")]
 
 
+# Columns of resolved order rows that orders and their lines are built from.
+RESOLVED_ORDER_ROWS = ["line_no", "load_batch", "user_id", "order_ts", "status", "total_d", "delivery_address", "payment_method",
+                       "order_detail_product_name", "qty_i", "price_d", "_known", "_rule"]
+
+
 def order_candidates(feed: DataFrame, st: dict) -> DataFrame:
-    """Order feed rows that survive the silent drops, with parsed fields and rule."""
+    """Order feed rows that survive the silent drops, with parsed fields and rule; rows that have a rule stay as they are."""
+    if "_rule" in feed.columns:
+        return feed
     f = feed.filter(all_present("username", "order_date", "status", "total_amount", "delivery_address",
                                 "payment_method", "order_detail_product_name", "order_detail_quantity",
                                 "order_detail_price"))
@@ -533,12 +540,22 @@ def load_operational(
         batches = [b for b in batches if b <= through_batch]
     batches = [b for b in batches if b not in not_yet]
 
-    def one(table: str) -> None:
-        pending = sorted(set(batches) - store.committed_batches(table))
-        if pending:
-            load_table(store, table, feeds[TABLE_FEED[table]], pending, on_error)
+    def missing(table: str) -> list[int]:
+        return sorted(set(batches) - store.committed_batches(table))
+
+    feeds_of = {table: feeds[feed] for table, feed in TABLE_FEED.items()}
+
+    with store.scratch("order_rows") as scratch:
+        def one(table: str) -> None:
+            pending = missing(table)
+            if table == "orders" and pending and pending == missing("order_details"):  # both tables read the rows resolved here
+                rows = feeds_of[table].filter(F.col("load_batch").isin(pending))
+                order_candidates(rows, _Tables(store, pending)).select(*RESOLVED_ORDER_ROWS).write.parquet(scratch)
+                feeds_of["orders"] = feeds_of["order_details"] = spark.read.parquet(scratch)
+            if pending:
+                load_table(store, table, feeds_of[table], pending, on_error)
 
-    run_levels(levels(DEPENDS, TABLE_ORDER), one)
+        run_levels(levels(DEPENDS, TABLE_ORDER), one)
     return batch_report(store, batches)
 
 

@@ -22,11 +22,6 @@ from brewlake.sources.store import TableStore
 MONEY_SUM = "decimal(38,2)"
 
 
-def _lines_with_products(op: TableStore) -> DataFrame:
-    p = op.read("products").select("product_id", "name", "category_id", "origin_id", "flavor_id", "product_line")
-    return op.read("order_details").select("order_id", "product_id", "quantity", "price").join(p, "product_id")
-
-
 def _sold_products(op: TableStore) -> DataFrame:
     """Units and revenue per sold product; lines are summed before the join, so a hot product moves little data."""
     sold = op.read("order_details").groupBy("product_id").agg(
@@ -90,25 +85,27 @@ def revenue_by_origin_lines(op: TableStore) -> DataFrame:
     return g.orderBy(F.col("total_revenue").desc(), "country")
 
 
-def _dated_lines(op: TableStore) -> DataFrame:
-    return op.read("orders").select("order_id", "order_date")
+def _quarterly_sales(op: TableStore) -> DataFrame:
+    """Line revenue per product, year and quarter, summed before the product join."""
+    sales = (op.read("order_details").select("order_id", "product_id", "quantity", "price")
+             .join(op.read("orders").select("order_id", "order_date"), "order_id")
+             .groupBy("product_id", F.year("order_date").alias("sale_year"), F.quarter("order_date").alias("sale_quarter"))
+             .agg(F.sum(line_amount("price", "quantity")).alias("revenue")))
+    return sales.join(op.read("products").select("product_id", "category_id", "origin_id"), "product_id")
 
 
 def quarterly_sales_by_origin_lines(op: TableStore) -> DataFrame:
     """Line revenue per origin country, year and quarter of the order date."""
-    g = (_lines_with_products(op).join(_countries(op), "origin_id").join(_dated_lines(op), "order_id")
-         .groupBy("country", F.year("order_date").alias("sale_year"), F.quarter("order_date").alias("sale_quarter"))
-         .agg(F.sum(line_amount("price", "quantity")).cast(MONEY_SUM).alias("total_sales")))
+    g = (_quarterly_sales(op).join(_countries(op), "origin_id").groupBy("country", "sale_year", "sale_quarter")
+         .agg(F.sum("revenue").cast(MONEY_SUM).alias("total_sales")))
     return g.orderBy("sale_year", "sale_quarter", F.col("total_sales").desc(), "country")
 
 
 def quarterly_revenue_by_category(op: TableStore) -> DataFrame:
     """Line revenue per category name, year and quarter of the order date."""
     c = op.read("categories").select("category_id", F.col("name").alias("category_name"))
-    g = (_lines_with_products(op).join(c, "category_id").join(_dated_lines(op), "order_id")
-         .groupBy("category_name", F.year("order_date").alias("sale_year"),
-                  F.quarter("order_date").alias("sale_quarter"))
-         .agg(F.sum(line_amount("price", "quantity")).cast(MONEY_SUM).alias("total_revenue")))
+    g = (_quarterly_sales(op).join(c, "category_id").groupBy("category_name", "sale_year", "sale_quarter")
+         .agg(F.sum("revenue").cast(MONEY_SUM).alias("total_revenue")))
     return g.orderBy("sale_year", "sale_quarter", F.col("total_revenue").desc(), "category_name")
 
 
