@@ -29,6 +29,7 @@ BUCKETS = 1 << 20
 PART = 1 << 12
 LONGEST = 4
 CHUNK = 1024
+TASK_ROWS = 2048
 
 
 def bucket_totals(hashes: DataFrame) -> np.ndarray:
@@ -303,8 +304,11 @@ def near_duplicates(documents: DataFrame, shingle: int = 5, percent: int = 80) -
                .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
                .select("token", F.least("chunk", "other").alias("i"), F.greatest("chunk", "other").alias("j"), "chunk",
                        "rep", "rank", "component", "hub"))
-    pairs = (chunked.join(sketches.select(F.col("doc_id").alias("rep"), "sketch"), "rep")
-             .repartition("hub", "i", "j")  # lists of one group of copies meet in a task, which sums up their pairs
+    # Lists of one group of copies meet in a task, which sums up their pairs; those of a large group are dealt over several.
+    crowded = open_lists.groupBy("hub").agg(F.ceil(F.count("*") / TASK_ROWS).alias("shares")).filter("shares > 1")
+    share = F.pmod(F.xxhash64("token"), F.coalesce("shares", F.lit(1)))
+    pairs = (chunked.join(sketches.select(F.col("doc_id").alias("rep"), "sketch"), "rep").join(crowded, "hub", "left")
+             .repartition("hub", "i", "j", share)
              .select("token", "i", "j", "chunk", "rep", "rank", "component", "sketch")
              .sortWithinPartitions("token", "i", "j")
              .mapInArrow(_apart(percent), "a bigint, b bigint, need bigint, shared bigint")
