@@ -168,7 +168,6 @@ def test_every_pair_of_two_chunks_is_compared_once():
 def test_long_lists_of_different_sets_equal_brute_force(spark, monkeypatch):
     """Made-up texts that all share a passage, so that its shingles have lists of several chunks."""
     monkeypatch.setattr(jaccard_join, "CHUNK", 8)
-    monkeypatch.setattr(jaccard_join, "TASK_ROWS", 16)
     rng = random.Random(3)
     shared = [f"shared{i}" for i in range(30)]
     rows = []
