@@ -59,6 +59,8 @@ REFERENCES = [
     ("fact_wishlist_items", "added_date_id", "dim_dates", "date_id"),
 ]
 
+DEPENDS = {t: sorted({p for child, _, p, _ in REFERENCES if child == t}) for t in WAREHOUSE_ORDER}
+
 STORE_SCHEMAS = {**WAREHOUSE, "fact_order_lines": ORDER_LINES, "rejects": REJECTS, "erased_users": ERASED_USERS}
 
 
@@ -66,6 +68,21 @@ def warehouse_store(spark: SparkSession, root: str) -> TableStore:
     return TableStore(spark, root, STORE_SCHEMAS)
 
 
+def with_parents(tables: list[str]) -> list[str]:
+    """These warehouse tables and all that they refer to."""
+    found = set(tables)
+    while more := {p for t in found for p in DEPENDS[t]} - found:
+        found |= more
+    return [t for t in WAREHOUSE_ORDER if t in found]
+
+
+def source_tables(tables: list[str], calendar: str = "orders") -> list[str]:
+    """The operational tables that these warehouse tables are copied from."""
+    dated = ["orders", "reviews", "product_suppliers", "product_views", "wishlists"] if calendar == "all" else ["orders"]
+    several = {"dim_dates": dated, "fact_orders": ["orders", "order_details"], "fact_wishlist_items": ["wishlists", "wishlist_items"]}
+    return sorted({s for t in tables for s in several.get(t, [t.split("_", 1)[1]])})
+
+
 def calendar_days(source: TableStore, calendar: str = "orders") -> DataFrame:
     """Distinct days of stored activity: orders only, or every dated table."""
     days = source.read("orders").select(to_day("order_date").alias("date"))
@@ -177,15 +194,18 @@ def load_warehouse(
     calendar: str = "orders",
     on_error: str = "quarantine",
     items: str = "all",
+    tables: list[str] = WAREHOUSE_ORDER,
 ) -> DataFrame:
     """Copy new operational rows into the warehouse at ``root``.
 
     Returns (table_name, inserted_rows, rejected_rows) for this run.  A table
     whose new rows break a key or reference raises before anything of it is
-    written.  With ``on_error='fail'`` refused orders raise too.
+    written.  With ``on_error='fail'`` refused orders raise too.  A run may load some
+    ``tables`` only, if those they refer to are loaded already or with them.
     """
     wh = warehouse_store(spark, root)
-    run = max((c.load_batch for c in wh.ledger()), default=0) + 1
+    left_out = set(WAREHOUSE_ORDER) - set(tables)
+    run = max((c.load_batch for c in wh.ledger() if c.table_name in tables or not left_out), default=0) + 1
     report = []
 
     def one(table: str) -> None:
@@ -211,11 +231,8 @@ def load_warehouse(
         wh.commit_many(commits)
         report.append((table, inserted, refused_n))
 
-    depends = {t: [] for t in WAREHOUSE_ORDER}
-    for child, _, parent, _ in REFERENCES:
-        depends[child].append(parent)
-    depends["fact_orders"] += ["dim_dates"]
-    run_levels(levels(depends, WAREHOUSE_ORDER), one)
+    depends = {t: [p for p in DEPENDS[t] if p in tables] for t in tables}
+    run_levels(levels(depends, tables), one)
     report.sort(key=lambda r: WAREHOUSE_ORDER.index(r[0]))
     return spark.createDataFrame(report, "table_name string, inserted_rows bigint, rejected_rows bigint")
 

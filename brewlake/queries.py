@@ -3,7 +3,7 @@
 Each function takes a session and the folder holding the feed tables
 (``shop_users.parquet``, ``order_rows.parquet``, ...) and returns a DataFrame.
 Loads run once per session into a fresh folder under ``spark.checkpoint.dir``
-(see ``brewlake.plans.state``); reports then read the stored tables.
+(see ``brewlake.plans.state``), each table when a report first needs it.
 """
 
 from __future__ import annotations
@@ -20,17 +20,17 @@ from brewlake.sources.feeds import read_feeds
 
 
 def _op(spark: SparkSession, feed_dir: str):
-    return state.operational(spark, feed_dir)
+    return state.operational_on_read(spark, feed_dir)
 
 
 def _wh(spark: SparkSession, feed_dir: str):
-    return state.warehouse(spark, feed_dir)
+    return state.warehouse_on_read(spark, feed_dir)
 
 
 # ------------------------------------------------------------- feed loads
 def load_operational(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Inserted and rejected rows per (batch, table) of the operational load."""
-    return batch_report(_op(spark, feed_dir))
+    return batch_report(state.operational(spark, feed_dir))
 
 
 def load_late_weeks(spark: SparkSession, feed_dir: str, late_weeks: tuple[int, ...] = (2,)) -> DataFrame:
@@ -128,7 +128,7 @@ def load_user_roles(spark, feed_dir):
 # -------------------------------------------------------------- warehouse
 def load_warehouse(spark, feed_dir):
     """Inserted and rejected rows per warehouse table of the first warehouse run."""
-    return run_report(_wh(spark, feed_dir))
+    return run_report(state.warehouse(spark, feed_dir))
 
 
 def dim_users(spark, feed_dir):
@@ -373,8 +373,8 @@ def erase_users_from_warehouse(spark, feed_dir):
 def fact_order_lines(spark, feed_dir):
     """Order lines of the warehouse, which add up to its order fact."""
     from brewlake.plans.warehouse import load_order_lines
-    wh = _wh(spark, feed_dir)
-    load_order_lines(_op(spark, feed_dir), wh)
+    wh = state.warehouse(spark, feed_dir)
+    load_order_lines(state.operational(spark, feed_dir), wh)
     return tables.fact_order_lines(wh)
 
 
@@ -390,12 +390,12 @@ def delete_users_restricted(spark, feed_dir):
 
 def audit_unique_keys(spark, feed_dir):
     from brewlake.plans.maintenance import audit_unique_keys as audit
-    return audit(_op(spark, feed_dir))
+    return audit(state.operational(spark, feed_dir))
 
 
 def audit_foreign_keys(spark, feed_dir):
     from brewlake.plans.maintenance import audit_foreign_keys as audit
-    return audit(_wh(spark, feed_dir))
+    return audit(state.warehouse(spark, feed_dir))
 
 
 def incremental_weekly_refresh(spark, feed_dir):
@@ -418,4 +418,4 @@ def stream_order_ingest(spark, feed_dir):
 def audit_warehouse_keys(spark, feed_dir):
     """Repeated ids per warehouse table after a load (zero everywhere when correct)."""
     from brewlake.plans.maintenance import audit_warehouse_keys as audit
-    return audit(_wh(spark, feed_dir))
+    return audit(state.warehouse(spark, feed_dir))
