@@ -1,7 +1,11 @@
 """Plan checks: built-in expressions only, no cartesian products, pruned scans."""
 
+import re
+
+import pytest
+
 from brewlake.plans import reports, tables
-from brewlake.plans.operational import load_operational, operational_store
+from brewlake.plans.operational import BUILDERS, TABLE_FEED, load_operational, operational_store
 from feeds import make_feeds
 from test_operational import ROWS
 
@@ -21,3 +25,21 @@ def test_reports_stay_in_the_jvm_and_prune_columns(spark, scratch):
     plan = _plan(reports.revenue_by_category(op))
     assert "struct<category_id:bigint,name:string>" in plan
     assert "struct<product_id:bigint,quantity:int,price:decimal(10,2)>" in plan
+
+
+def _optimized(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+@pytest.mark.parametrize("table, lookups", [("users", 0), ("suppliers", 0), ("user_profiles", 1), ("user_roles", 2), ("products", 3),
+                                            ("product_suppliers", 2), ("reviews", 2), ("product_views", 2)])
+def test_a_load_looks_each_name_up_once(spark, scratch, table, lookups):
+    feeds = make_feeds(spark, ROWS)
+    load_operational(spark, feeds, scratch + "/parents")
+    parents = operational_store(spark, scratch + "/parents")
+    empty = operational_store(spark, scratch + "/empty")
+    names = {t: parents.read(t) for t in ("users", "products", "suppliers", "roles", "categories", "origins", "flavor_profiles")}
+    feed = spark.createDataFrame(feeds[TABLE_FEED[table]].rdd, feeds[TABLE_FEED[table]].schema)  # its rows are unknown to the planner
+    plan = _optimized(BUILDERS[table](feed, names, empty.read(table)))
+    assert len(re.findall(r"\bJoin (?:Inner|Left)", plan)) == lookups
+    assert len(re.findall(r"\bUnion\b", plan)) == 0
