@@ -200,7 +200,7 @@ def load_warehouse(
 
     Returns (table_name, inserted_rows, rejected_rows) for this run.  A table
     whose new rows break a key or reference raises before anything of it is
-    written.  With ``on_error='fail'`` refused orders raise too.  A run may load some
+    stored.  With ``on_error='fail'`` refused orders raise too.  A run may load some
     ``tables`` only, if those they refer to are loaded already or with them.
     """
     wh = warehouse_store(spark, root)
@@ -210,11 +210,11 @@ def load_warehouse(
 
     def one(table: str) -> None:
         rows, refused = new_rows(table, _WithoutErased(source, wh), wh, as_of, calendar, items)
-        with wh.scratch(table) as scratch:
-            rows.write.parquet(scratch)
-            store(table, spark.read.schema(rows.schema).parquet(scratch), refused)
+        with wh.increment(table, rows) as path:  # checked where it stays; nobody sees it before the commit
+            store(table, path, refused)
 
-    def store(table: str, staged: DataFrame, refused: DataFrame | None) -> None:
+    def store(table: str, path: str, refused: DataFrame | None) -> None:
+        staged = spark.read.schema(wh.schemas[table]).parquet(path)
         refused_n = 0
         commits = []
         if refused is not None:
@@ -226,7 +226,6 @@ def load_warehouse(
         key = "date" if table == "dim_dates" else WAREHOUSE_ID[table]
         refs = [(c, wh.read(p), pc) for child, c, p, pc in REFERENCES if child == table]
         inserted = check_append(staged, wh.read(table), [key], refs, table)
-        path = wh.write(table, staged)
         commits.append((table, path, {run: (inserted, refused_n)}))
         wh.commit_many(commits)
         report.append((table, inserted, refused_n))

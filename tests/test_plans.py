@@ -6,6 +6,8 @@ import pytest
 
 from brewlake.plans import reports, tables
 from brewlake.plans.operational import BUILDERS, TABLE_FEED, load_operational, operational_store
+from brewlake.plans.warehouse import load_warehouse, warehouse_store
+from brewlake.sources.store import TableStore
 from feeds import make_feeds
 from test_operational import ROWS
 
@@ -43,3 +45,13 @@ def test_a_load_looks_each_name_up_once(spark, scratch, table, lookups):
     plan = _optimized(BUILDERS[table](feed, names, empty.read(table)))
     assert len(re.findall(r"\bJoin (?:Inner|Left)", plan)) == lookups
     assert len(re.findall(r"\bUnion\b", plan)) == 0
+
+
+def test_warehouse_rows_are_written_once(spark, scratch, monkeypatch):
+    load_operational(spark, make_feeds(spark, ROWS), scratch + "/op")
+
+    def no_scratch(store, name):
+        raise AssertionError(f"{name} is written twice")
+
+    monkeypatch.setattr(TableStore, "scratch", no_scratch)
+    assert load_warehouse(spark, operational_store(spark, scratch + "/op"), scratch + "/wh").count() == 14
