@@ -125,18 +125,24 @@ def erase_users(wh: TableStore, out_root: str, emails: list[str] | None = None)
     rows_deleted) for every warehouse table.
     """
     users = wh.read("dim_users")
-    doomed = (users.filter(F.col("email").endswith(TEST_INBOX_SUFFIX)) if emails is None
-              else users.filter(F.col("email").isin(emails))).select("user_id").distinct()
-    gone = {t: wh.read(t).join(doomed, "user_id", "left_semi") for t in WAREHOUSE_ID if "user_id" in wh.read(t).columns}
-    gone["fact_wishlist_items"] = wh.read("fact_wishlist_items").join(gone["dim_wishlists"].select("wishlist_id"), "wishlist_id", "left_semi")
-    counts = _union([_count(wh.read(t), t, "n").withColumn("gone", F.lit(False)) for t in WAREHOUSE_ID]
-                    + [_count(rows, t, "n").withColumn("gone", F.lit(True)) for t, rows in gone.items()]).collect()
-    n = {(r.table_name, r.gone): int(r.n) for r in counts}
-    kept = {t: keep_rest(wh.read(t), rows, WAREHOUSE_ID[t]) for t, rows in gone.items() if n[t, True]}
-    if n["fact_orders", True]:
-        kept["fact_order_lines"] = keep_rest(wh.read("fact_order_lines"), gone["fact_orders"], "order_id")
-    kept["erased_users"] = wh.read("erased_users").union(doomed).distinct()
-    _copy_store(wh, warehouse_store(wh.spark, out_root), kept)
+    chosen = F.col("email").endswith(TEST_INBOX_SUFFIX) if emails is None else F.col("email").isin(emails)
+    out = warehouse_store(wh.spark, out_root)
+    with out.scratch("doomed") as scratch:
+        # From a file of their own, Spark knows that the ids are few, and leaves the rows of the facts where they are.
+        users.filter(chosen).select("user_id").distinct().write.parquet(f"{scratch}/users")
+        doomed = wh.spark.read.parquet(f"{scratch}/users")
+        wh.read("dim_wishlists").join(doomed, "user_id", "left_semi").select("wishlist_id").write.parquet(f"{scratch}/lists")
+        ids = {t: doomed for t in WAREHOUSE_ID if "user_id" in wh.schemas[t].names}
+        ids["fact_wishlist_items"] = wh.spark.read.parquet(f"{scratch}/lists")
+        gone = {t: wh.read(t).join(of, of.columns[0], "left_semi") for t, of in ids.items()}
+        counts = _union([_count(wh.read(t), t, "n").withColumn("gone", F.lit(False)) for t in WAREHOUSE_ID]
+                        + [_count(rows, t, "n").withColumn("gone", F.lit(True)) for t, rows in gone.items()]).collect()
+        n = {(r.table_name, r.gone): int(r.n) for r in counts}
+        kept = {t: keep_rest(wh.read(t), of, of.columns[0]) for t, of in ids.items() if n[t, True]}
+        if n["fact_orders", True]:
+            kept["fact_order_lines"] = keep_rest(wh.read("fact_order_lines"), gone["fact_orders"], "order_id")
+        kept["erased_users"] = wh.read("erased_users").union(doomed).distinct()
+        _copy_store(wh, out, kept)
     return wh.spark.createDataFrame([(t, n[t, False], n.get((t, True), 0)) for t in WAREHOUSE_ID],
                                     "table_name string, rows_before bigint, rows_deleted bigint")
 

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from brewlake.plans import reports, tables
+from brewlake.plans.maintenance import erase_users
 from brewlake.plans.operational import BUILDERS, TABLE_FEED, load_operational, operational_store
 from brewlake.plans.warehouse import load_warehouse, warehouse_store
 from brewlake.sources.store import TableStore
@@ -55,3 +56,18 @@ def test_warehouse_rows_are_written_once(spark, scratch, monkeypatch):
 
     monkeypatch.setattr(TableStore, "scratch", no_scratch)
     assert load_warehouse(spark, operational_store(spark, scratch + "/op"), scratch + "/wh").count() == 14
+
+
+def test_erasing_reads_each_fact_once_to_write_it(spark, scratch, monkeypatch):
+    load_operational(spark, make_feeds(spark, ROWS), scratch + "/op")
+    op = operational_store(spark, scratch + "/op")
+    load_warehouse(spark, op, scratch + "/wh")
+    wh, plans, write = warehouse_store(spark, scratch + "/wh"), {}, TableStore.write
+
+    def noted(store, table, df):
+        plans[table] = _optimized(df)
+        return write(store, table, df)
+
+    monkeypatch.setattr(TableStore, "write", noted)
+    erase_users(wh, scratch + "/erased", [r.email for r in wh.read("dim_users").collect()])
+    assert plans["fact_orders"].count("Relation [order_id") == 1
