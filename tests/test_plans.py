@@ -8,6 +8,7 @@ from brewlake.plans import reports, tables
 from brewlake.plans.maintenance import erase_users
 from brewlake.plans.operational import BUILDERS, TABLE_FEED, load_operational, operational_store
 from brewlake.plans.warehouse import load_warehouse, warehouse_store
+from brewlake.sources.feeds import read_csv_deliveries
 from brewlake.sources.store import TableStore
 from feeds import make_feeds
 from test_operational import ROWS
@@ -71,3 +72,10 @@ def test_erasing_reads_each_fact_once_to_write_it(spark, scratch, monkeypatch):
     monkeypatch.setattr(TableStore, "write", noted)
     erase_users(wh, scratch + "/erased", [r.email for r in wh.read("dim_users").collect()])
     assert plans["fact_orders"].count("Relation [order_id") == 1
+
+
+def test_delivered_csv_rows_stay_where_they_are_read(spark, scratch):
+    rows = spark.createDataFrame([("Tea",), ("Coffee",)], "name string")
+    rows.write.option("header", True).csv(f"{scratch}/origins/load_batch=1")
+    plan = _optimized(read_csv_deliveries(spark, scratch, "origins", f"{scratch}/rows"))
+    assert "strategy=broadcast" in plan
