@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from brewlake.plans import tables
-from brewlake.plans.operational import batch_report, load_operational, operational_store
+from brewlake.plans.operational import batch_report, load_operational, operational_store, order_candidates
 from feeds import make_feeds, user
 
 
@@ -130,3 +130,20 @@ def test_fail_mode_stops_before_writing_a_table_with_rejects(spark, scratch):
     with pytest.raises(LoadRejected):
         _load(spark, scratch, on_error="fail")
     assert operational_store(spark, scratch).read("users").count() == 0
+
+
+def test_the_first_surviving_row_supplies_the_order_header(spark, scratch):
+    at = "2024-01-09 10:00:00"
+    feeds = make_feeds(spark, {**ROWS, "order_rows": [
+        order(1, 1, "ann", at, "Black", qty="x", status="rejected"),    # known product: its quantity is checked
+        order(2, 1, "ann", at, "Nothing", qty="x", status="unknown"),   # unknown product: survives
+        order(3, 1, "ann", at, "Black", status="third"),
+        order(4, 1, "ann", at, "Green", status="fourth"),
+        order(5, 2, "ann", at, "Black", status="later"),
+    ]})
+    load_operational(spark, feeds, scratch)
+    op = operational_store(spark, scratch)
+    assert [r.status for r in tables.orders(op).collect()] == ["unknown"]
+    rows = order_candidates(feeds["order_rows"], {t: op.read(t) for t in ("users", "products")})
+    # The texts stay behind in rows that can't supply them.
+    assert {r.line_no: r._header.status for r in rows.collect() if r._header} == {1: "rejected", 2: "unknown", 3: "third"}
