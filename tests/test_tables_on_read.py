@@ -32,3 +32,10 @@ def test_a_report_loads_only_the_tables_it_needs(spark, scratch):
     report = {r.table_name: r.inserted_rows for r in queries.load_warehouse(spark, scratch).collect()}
     assert set(report) == set(WAREHOUSE_ORDER) and report["fact_reviews"] == report["fact_orders"] == 1
     assert loaded(state.operational) >= set(TABLE_ORDER)
+
+
+def test_a_calendar_of_order_days_needs_no_order_lines(spark, scratch):
+    deliver(spark, scratch)
+    assert queries.fact_reviews(spark, scratch).count() == 1
+    assert "order_details" not in {c.table_name for c in state.operational(spark, scratch, tables=[]).ledger()}
+    assert [r.total_items for r in queries.fact_orders(spark, scratch).collect()] == [2]  # the lines follow when they are read
