@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from brewlake.operators.lookups import name_index
 from brewlake.plans import reports, tables
 from brewlake.plans.maintenance import erase_users
 from brewlake.plans.operational import BUILDERS, TABLE_FEED, load_operational, operational_store
@@ -79,3 +80,20 @@ def test_delivered_csv_rows_stay_where_they_are_read(spark, scratch):
     rows.write.option("header", True).csv(f"{scratch}/origins/load_batch=1")
     plan = _optimized(read_csv_deliveries(spark, scratch, "origins", f"{scratch}/rows"))
     assert "strategy=broadcast" in plan
+
+
+@pytest.fixture()
+def large_tables(spark):
+    """Joins as Spark plans them when no side is small."""
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "-1")
+    yield
+    spark.conf.set(key, before)
+
+
+def test_names_are_indexed_in_one_pass(spark, large_tables):
+    users = spark.createDataFrame([("ann", 1, 1), ("twin", 1, 2), ("twin", 3, 3), ("twin", 5, 4)], "username string, load_batch int, user_id long")
+    index = name_index(users, "username", "user_id")
+    assert _plan(index).count("Exchange hashpartitioning") == 1
+    assert {(r._name, r.first_batch, r.user_id, r.second_batch) for r in index.collect()} == {("ann", 1, 1, None), ("twin", 1, 2, 3)}
