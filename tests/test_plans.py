@@ -92,6 +92,16 @@ def large_tables(spark):
     spark.conf.set(key, before)
 
 
+@pytest.mark.parametrize("table", ["reviews", "product_views"])
+def test_rows_are_admitted_where_the_user_lookup_left_them(spark, scratch, large_tables, table):
+    feeds = make_feeds(spark, ROWS)
+    load_operational(spark, feeds, scratch, tables=["users", "products"])
+    op = operational_store(spark, scratch)
+    feed = spark.createDataFrame(feeds[TABLE_FEED[table]].rdd, feeds[TABLE_FEED[table]].schema)  # its rows are unknown to the planner
+    plan = _plan(BUILDERS[table](feed, {t: op.read(t) for t in ("users", "products")}, op.read(table)))
+    assert plan.count("Exchange hashpartitioning") == 4  # both sides of two lookups
+
+
 def test_names_are_indexed_in_one_pass(spark, large_tables):
     users = spark.createDataFrame([("ann", 1, 1), ("twin", 1, 2), ("twin", 3, 3), ("twin", 5, 4)], "username string, load_batch int, user_id long")
     index = name_index(users, "username", "user_id")
